@@ -4,7 +4,7 @@ A table load is two passes and never replaces a good table with a bad one:
 
 1. The extract is read under its declared schema. Each row gets its reject
    reasons (text wider than declared, or a value its type cannot hold), and the
-   rows are written once to a staging folder, split by an ``accepted`` flag.
+   rows are written once to a staging folder, split by a ``row_status`` of accepted or rejected.
    An ``Observation`` on that write counts rows read and rejected without a
    second scan.
 2. If the rejects are within ``max_rejects``, the accepted rows replace the
@@ -30,7 +30,7 @@ from fleetlake.sources.extracts import MONTH_PARTITION
 from fleetlake.specs import ANALYTICS_TABLES, REFERENCE_TABLES, SPECS, TRANSACTION_TABLES, TableSpec
 
 REASONS = "_reasons"
-ACCEPTED = "accepted"
+ROW_STATUS = "row_status"  # staging layout: 'accepted' or 'rejected'
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("table_group", T.StringType()),
@@ -137,18 +137,19 @@ def load_table(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str,
     try:
         rows = checked if checked is not None else with_reasons(df, spec)
         obs = Observation(f"bronze_{spec.name}")
-        staged = rows.withColumn(ACCEPTED, F.size(REASONS) == 0).observe(
+        status = F.when(F.size(REASONS) == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
+        staged = rows.withColumn(ROW_STATUS, status).observe(
             obs, F.count(F.lit(1)).alias("rows_read"),
             F.count_if(F.size(REASONS) > 0).alias("rows_rejected"))
-        full_refresh(staged, staging, [ACCEPTED])
+        full_refresh(staged, staging, [ROW_STATUS])
         metrics = obs.get
         read, rejected = int(metrics["rows_read"]), int(metrics["rows_rejected"])
         stage = spark.read.parquet(staging)
-        full_refresh(quarantine_rows(stage.where(~F.col(ACCEPTED)), spec), quarantine)
+        full_refresh(quarantine_rows(stage.where(F.col(ROW_STATUS) == "rejected"), spec), quarantine)
         if rejected > max_rejects:
             return LoadResult(spec.name, spec.group, read, 0, rejected, "failed",
                               f"{rejected} rejected rows exceed max_rejects={max_rejects}")
-        good, parts = _layout(stage.where(F.col(ACCEPTED)).select(*spec.names), spec)
+        good, parts = _layout(stage.where(F.col(ROW_STATUS) == "accepted").select(*spec.names), spec)
         full_refresh(good, target, parts)
         return LoadResult(spec.name, spec.group, read, read - rejected, rejected, "loaded")
     except (PySparkException, OSError) as exc:
