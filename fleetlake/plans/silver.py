@@ -93,3 +93,23 @@ def silver_delivery_events(spark, data_dir, run_ts=None):
 
 def silver_safety_incidents(spark, data_dir, run_ts=None):
     return promote(spark, data_dir, "safety_incidents", run_ts)
+
+
+def _silver_sql(table: str) -> str:
+    from fleetlake.plans.silver_sql import cleansed_sql
+    return f"SELECT * FROM ({cleansed_sql(table)})"
+
+
+# Reference SQL (DuckDB): the silver rows without the run-dependent audit column.
+SILVER_DRIVERS_SQL = _silver_sql("drivers")
+SILVER_CUSTOMERS_SQL = _silver_sql("customers")
+SILVER_FACILITIES_SQL = _silver_sql("facilities")
+SILVER_ROUTES_SQL = _silver_sql("routes")
+SILVER_TRUCKS_SQL = _silver_sql("trucks")
+SILVER_TRAILERS_SQL = _silver_sql("trailers")
+SILVER_LOADS_SQL = _silver_sql("loads")
+SILVER_TRIPS_SQL = _silver_sql("trips")
+SILVER_FUEL_PURCHASES_SQL = _silver_sql("fuel_purchases")
+SILVER_MAINTENANCE_RECORDS_SQL = _silver_sql("maintenance_records")
+SILVER_DELIVERY_EVENTS_SQL = _silver_sql("delivery_events")
+SILVER_SAFETY_INCIDENTS_SQL = _silver_sql("safety_incidents")
