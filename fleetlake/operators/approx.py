@@ -14,8 +14,9 @@ from fleetlake.functions.numeric import month_start
 
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's buckets: about 1.6% standard error once a group is large;
+# below a few thousand drivers the sketch still holds exact hash coupons.
+HLL_LG_K = 12
 
 
 def detention_quantiles(events: DataFrame) -> DataFrame:
@@ -29,10 +30,14 @@ def detention_quantiles(events: DataFrame) -> DataFrame:
 
 
 def distinct_drivers_by_state(fuel: DataFrame) -> DataFrame:
-    """Exact purchases and estimated distinct drivers per state and purchase month."""
+    """Exact purchases and estimated distinct drivers per state and purchase month.
+
+    The HLL sketches merge across tasks, so a state's memory stays a few
+    kilobytes however many purchases it holds.
+    """
     return (fuel.groupBy("location_state", month_start("purchase_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("purchases"),
-                 F.approx_count_distinct("driver_id", DISTINCT_RSD).cast("double")
+                 F.hll_sketch_estimate(F.hll_sketch_agg("driver_id", HLL_LG_K)).cast("double")
                  .alias("drivers_estimate")))
 
 

@@ -374,11 +374,12 @@ def fuel_purchase_anomalies(fuel: DataFrame, trucks: DataFrame) -> DataFrame:
 
 
 # Service order within a truck; a record with an unknown date sorts after the dated ones.
-SERVICE_ORDER = (F.asc_nulls_last("maintenance_date"), F.asc("maintenance_id"))
+def service_order() -> tuple[Column, Column]:
+    return F.asc_nulls_last("maintenance_date"), F.asc("maintenance_id")
 
 
 def maintenance_intervals(maintenance: DataFrame) -> DataFrame:
-    w = Window.partitionBy("truck_id").orderBy(*SERVICE_ORDER)
+    w = Window.partitionBy("truck_id").orderBy(*service_order())
     m = maintenance.where(F.col("truck_id").isNotNull())
     return m.select("maintenance_id", "truck_id", "maintenance_date", "maintenance_type",
                     F.datediff("maintenance_date", F.lag("maintenance_date").over(w))
@@ -388,7 +389,7 @@ def maintenance_intervals(maintenance: DataFrame) -> DataFrame:
 
 
 def odometer_regressions(maintenance: DataFrame) -> DataFrame:
-    w = (Window.partitionBy("truck_id").orderBy(*SERVICE_ORDER)
+    w = (Window.partitionBy("truck_id").orderBy(*service_order())
          .rowsBetween(Window.unboundedPreceding, -1))
     m = maintenance.where(F.col("truck_id").isNotNull() & F.col("odometer_reading").isNotNull())
     r = m.select("maintenance_id", "truck_id", "maintenance_date", "odometer_reading",

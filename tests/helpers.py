@@ -70,3 +70,13 @@ def assert_same(spark_df, con, sql: str, columns: list[str] | None = None):
                 assert math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as explain() prints it."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()
