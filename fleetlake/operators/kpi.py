@@ -445,3 +445,42 @@ def load_status_summary(loads: DataFrame) -> DataFrame:
     # A month has a handful of statuses, so this window holds a few rows per month.
     w = Window.partitionBy("month")
     return per.withColumn("share_of_month", ratio(F.col("loads"), F.sum("loads").over(w)))
+
+
+def trailer_utilization(trailers: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per trailer and dispatch month of its completed trips: trips, miles, hours and utilization."""
+    t = completed(trips).where(F.col("trailer_id").isNotNull() & F.col("dispatch_date").isNotNull())
+    per = (t.groupBy("trailer_id", month_start("dispatch_date").alias("month"))
+           .agg(F.count(F.lit(1)).alias("trips"),
+                F.coalesce(F.sum("actual_distance_miles"), F.lit(0)).cast("bigint").alias("miles"),
+                F.coalesce(F.sum("actual_duration_hours"), F.lit(0.0)).alias("hours")))
+    known = trailers.select("trailer_id", "trailer_type")
+    hours_in_month = F.dayofmonth(F.last_day("month")) * 24
+    return (per.join(known, "trailer_id")
+            .select("trailer_id", "trailer_type", "month", "trips", "miles", "hours",
+                    ratio(F.col("hours"), hours_in_month).alias("utilization_rate")))
+
+
+def customer_volume_trend(loads: DataFrame) -> DataFrame:
+    """Per customer and load month: loads and billed revenue, with the change from the month before."""
+    l = loads.where(F.col("customer_id").isNotNull() & F.col("load_date").isNotNull())
+    per = (l.groupBy("customer_id", month_start("load_date").alias("month"))
+           .agg(F.count(F.lit(1)).alias("loads"), _money(F.sum(billed())).alias("billed")))
+    prev = per.select("customer_id", F.add_months("month", 1).alias("month"),
+                      F.col("loads").alias("_pl"), F.col("billed").alias("_pb"))
+    return (per.join(prev, ["customer_id", "month"], "left")
+            .select("customer_id", "month", "loads", "billed",
+                    (F.col("loads") - F.col("_pl")).alias("loads_change"),
+                    _money(F.col("billed") - F.col("_pb")).alias("billed_change")))
+
+
+def facility_hourly_profile(events: DataFrame) -> DataFrame:
+    """Per facility and hour of day of the schedule: deliveries, on-time rate and detention."""
+    d = events.where((F.col("event_type") == "Delivery") & F.col("facility_id").isNotNull()
+                     & F.col("scheduled_datetime").isNotNull())
+    return (d.groupBy("facility_id", F.hour("scheduled_datetime").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.count("on_time_flag").alias("flagged"),
+                 F.count_if(F.col("on_time_flag")).alias("on_time"),
+                 F.avg("detention_minutes").alias("avg_detention_minutes"))
+            .withColumn("on_time_rate", ratio(F.col("on_time"), F.col("flagged"))))

@@ -373,3 +373,42 @@ g AS (SELECT date_trunc('month', load_date)::DATE AS month, load_status, count(*
         sum(revenue)::DECIMAL(18,3) AS revenue FROM s_loads WHERE load_date IS NOT NULL GROUP BY 1, 2)
 SELECT month, load_status, loads, revenue, loads::DOUBLE / sum(loads) OVER (PARTITION BY month) AS share_of_month FROM g
 """)
+
+
+def trailer_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpi.trailer_utilization(*_c(spark, data_dir, "trailers", "trips"))
+
+
+def customer_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpi.customer_volume_trend(*_c(spark, data_dir, "loads"))
+
+
+def facility_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpi.facility_hourly_profile(*_c(spark, data_dir, "delivery_events"))
+
+
+TRAILER_UTILIZATION_SQL = with_cleansed(["trailers", "trips"], """
+SELECT t.trailer_id, k.trailer_type, date_trunc('month', t.dispatch_date)::DATE AS month, count(*)::BIGINT AS trips,
+  coalesce(sum(t.actual_distance_miles), 0)::BIGINT AS miles, coalesce(sum(t.actual_duration_hours), 0)::DOUBLE AS hours,
+  coalesce(sum(t.actual_duration_hours), 0) / (24.0 * day(last_day(date_trunc('month', t.dispatch_date)::DATE))) AS utilization_rate
+FROM s_trips t JOIN s_trailers k ON t.trailer_id = k.trailer_id
+WHERE t.trip_status = 'Completed' AND t.dispatch_date IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+CUSTOMER_VOLUME_TREND_SQL = with_cleansed(["loads"], f""",
+m AS (SELECT customer_id, date_trunc('month', load_date)::DATE AS month, count(*)::BIGINT AS loads,
+        sum({_BILLED})::DECIMAL(18,3) AS billed
+      FROM s_loads WHERE customer_id IS NOT NULL AND load_date IS NOT NULL GROUP BY 1, 2)
+SELECT m.customer_id, m.month, m.loads, m.billed, (m.loads - p.loads)::BIGINT AS loads_change,
+  (m.billed - p.billed)::DECIMAL(18,3) AS billed_change
+FROM m LEFT JOIN m p ON p.customer_id = m.customer_id AND p.month = (m.month - INTERVAL 1 MONTH)::DATE
+""")
+
+FACILITY_HOURLY_PROFILE_SQL = with_cleansed(["delivery_events"], """
+SELECT facility_id, hour(scheduled_datetime)::INTEGER AS hour_of_day, count(*)::BIGINT AS deliveries,
+  count(on_time_flag)::BIGINT AS flagged, count(*) FILTER (WHERE on_time_flag)::BIGINT AS on_time,
+  avg(detention_minutes)::DOUBLE AS avg_detention_minutes,
+  (count(*) FILTER (WHERE on_time_flag))::DOUBLE / nullif(count(on_time_flag), 0) AS on_time_rate
+FROM s_delivery_events WHERE event_type = 'Delivery' AND facility_id IS NOT NULL AND scheduled_datetime IS NOT NULL
+GROUP BY 1, 2
+""")
