@@ -125,3 +125,68 @@ def with_audit(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 def run_timestamp(run_ts: dt.datetime | None = None) -> dt.datetime:
     return (run_ts or dt.datetime.now()).replace(microsecond=0)
+
+
+# Table-agnostic cleansing steps -----------------------------------------------------------------
+
+def cast_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
+    """Casts columns to target types; a value that does not convert becomes NULL.
+
+    Text becomes boolean through the flag spellings, so 'yes' and 'N' convert too.
+    """
+    out = []
+    for c in df.columns:
+        if c not in types:
+            out.append(F.col(c))
+            continue
+        target = types[c]
+        source = df.schema[c].dataType
+        if isinstance(target, T.BooleanType) and isinstance(source, T.StringType):
+            out.append(parse_flag(c).alias(c))
+        else:
+            out.append(F.col(c).try_cast(target).alias(c))
+    return df.select(*out)
+
+
+def standardize_text(df: DataFrame, cols, mapping: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Trims text columns (empty becomes NULL) and maps case variants to canonical spellings."""
+    mapping = mapping or {}
+    cols = set(cols)
+    out = []
+    for c in df.columns:
+        if c in cols:
+            v = clean_text(c)
+            if c in mapping:
+                v = canonical(v, mapping[c])
+            out.append(v.alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)
+
+
+def handle_nulls(df: DataFrame, required=(), defaults: dict | None = None) -> DataFrame:
+    """Blank text becomes NULL, listed columns get defaults, rows lacking a required value go."""
+    defaults = defaults or {}
+    out = []
+    for f in df.schema.fields:
+        v = clean_text(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        if f.name in defaults:
+            v = F.coalesce(v, F.lit(defaults[f.name]).cast(f.dataType))
+        out.append(v.alias(f.name))
+    cleaned = df.select(*out)
+    return cleaned.dropna(subset=list(required)) if required else cleaned
+
+
+def deduplicate(df: DataFrame, keys, order_by=()) -> DataFrame:
+    """One row per key: the one that sorts last by ``order_by``, then by every other column.
+
+    A maximum over a struct, so it is a partial-then-final aggregate and a key with
+    a third of all rows is folded on the map side; the choice never depends on how
+    the input is partitioned.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    order_by = [order_by] if isinstance(order_by, str) else list(order_by)
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    cols = order_by + rest
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*cols)).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*df.columns)

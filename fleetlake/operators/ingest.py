@@ -128,6 +128,13 @@ def full_refresh(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -
     writer.parquet(target)
 
 
+def load_audit(df: DataFrame, target: str, name: str, partition_by: Sequence[str] = ()) -> int:
+    """Replace a table and return the rows written, counted during the write itself."""
+    obs = Observation(f"written_{name}")
+    full_refresh(df.observe(obs, F.count(F.lit(1)).alias("rows")), target, partition_by)
+    return int(obs.get["rows"])
+
+
 def load_table(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str,
                max_rejects: int = 0, checked: DataFrame | None = None) -> LoadResult:
     """Stage, validate and publish one bronze table; see the module notes."""
@@ -150,8 +157,8 @@ def load_table(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str,
             return LoadResult(spec.name, spec.group, read, 0, rejected, "failed",
                               f"{rejected} rejected rows exceed max_rejects={max_rejects}")
         good, parts = _layout(stage.where(F.col(ROW_STATUS) == "accepted").select(*spec.names), spec)
-        full_refresh(good, target, parts)
-        return LoadResult(spec.name, spec.group, read, read - rejected, rejected, "loaded")
+        loaded = load_audit(good, target, spec.name, parts)
+        return LoadResult(spec.name, spec.group, read, loaded, rejected, "loaded")
     except (PySparkException, OSError) as exc:
         return LoadResult(spec.name, spec.group, 0, 0, 0, "failed", str(exc))
 

@@ -87,3 +87,31 @@ def test_promotion_rewrites_whole_and_rerun_is_identical(spark, data_dir):
     assert first == second
     assert len(first) == silver.cleansed(spark, data_dir, "trips").count()
     assert {r[-1] for r in first} == {ts}
+
+
+def test_cast_types_turns_bad_values_into_null(spark):
+    from pyspark.sql import types as T
+    from fleetlake.operators.cleanse import cast_types
+    df = spark.createDataFrame([("1", "yes", "2024-02-30"), ("x", "N", "2024-02-03"), (None, "maybe", None)],
+                               "n string, flag string, d string")
+    out = cast_types(df, {"n": T.IntegerType(), "flag": T.BooleanType(), "d": T.DateType()}).collect()
+    assert [tuple(r) for r in out] == [(1, True, None), (None, False, dt.date(2024, 2, 3)), (None, None, None)]
+
+
+def test_standardize_and_handle_nulls(spark):
+    from fleetlake.operators.cleanse import handle_nulls, standardize_text
+    df = spark.createDataFrame([(" dry van ", "  ", 3), ("FLATBED", "a", None), ("Reefer", None, 1)],
+                               "kind string, note string, n int")
+    std = standardize_text(df, ["kind", "note"], {"kind": ("Dry Van", "Flatbed")}).collect()
+    assert [r["kind"] for r in std] == ["Dry Van", "Flatbed", "Reefer"] and std[0]["note"] is None
+    out = handle_nulls(df, required=["note"], defaults={"n": 0}).collect()
+    assert [(r["note"], r["n"]) for r in out] == [("a", 0)]
+
+
+def test_deduplicate_picks_by_order_then_all_columns(spark):
+    from fleetlake.operators.cleanse import deduplicate
+    rows = [("k1", 1, "b"), ("k1", 2, "a"), ("k1", 2, "c"), ("k2", None, "z"), ("k2", 0, "a")]
+    df = spark.createDataFrame(rows, "k string, v int, s string")
+    a = sorted(map(tuple, deduplicate(df, "k", ["v"]).collect()))
+    b = sorted(map(tuple, deduplicate(df.repartition(3), "k", ["v"]).collect()))
+    assert a == b == [("k1", 2, "c"), ("k2", 0, "a")]
