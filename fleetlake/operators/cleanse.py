@@ -7,7 +7,7 @@ step: an id repeated on a third of all rows is folded on the map side before the
 shuffle instead of landing whole in one task.
 
 Transaction tables first drop rows that the bronze load rejects (text wider
-than declared), then keep one row per id; rows that share an id are copies.
+than declared), then fold rows that share an id, which are whole-row copies.
 """
 
 from __future__ import annotations
@@ -114,8 +114,21 @@ def cleanse(df: DataFrame, name: str) -> DataFrame:
     df = df.select(*spec.names)
     if spec.group == "reference":
         return keep_last_per_key(clean_columns(df, spec), spec.id_column)
-    accepted = df.where(width_ok(spec)).dropDuplicates([spec.id_column])
-    return clean_columns(accepted, spec)
+    return clean_columns(fold_copies(df.where(width_ok(spec)), spec), spec)
+
+
+def fold_copies(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per id for a table whose rows sharing an id are whole-row copies.
+
+    Groups by the text columns (which the width check reads anyway) and takes
+    the maximum of each other column, which for copies is the value itself. The
+    aggregate buffers are fixed-width, so Spark runs a hash aggregate with a
+    map-side partial step, and numeric columns a query does not use are pruned.
+    """
+    text = [c.name for c in spec.text_columns]
+    others = [c.name for c in spec.columns if c.name not in text]
+    folded = df.groupBy(*text).agg(*[F.max(c).alias(c) for c in others])
+    return folded.select(*spec.names)
 
 
 def with_audit(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
