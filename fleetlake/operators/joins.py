@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Row bound under which a lookup table (lanes, facilities) is broadcast to every task.
+LOOKUP_BROADCAST_ROWS = 1_000_000
+
 # Prefix of a spread NULL key. Real keys are printable text and never start with it.
 NULL_KEY_PREFIX = "\u0000null:"
 
@@ -30,7 +33,7 @@ def left_join_spread(left: DataFrame, right: DataFrame, left_key: str, right_key
     lk = left.withColumn(spread, spread_nulls(F.col(left_key), F.col(row_id)))
     joined = lk.join(right.withColumnRenamed(right_key, "_rk"),
                      (F.col(spread) == F.col("_rk")) & F.col(left_key).isNotNull(), "left")
-    return joined.drop("_rk")
+    return joined.drop("_rk", spread)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions.numeric import month_start, ratio
+from fleetlake.operators.joins import LOOKUP_BROADCAST_ROWS, bounded_broadcast, left_join_spread
 from fleetlake.operators.model import (
     attribute_load_money, completed, damage, deliveries_by_trip, fuel_by_trip,
 )
@@ -105,7 +106,8 @@ def seasonal_patterns(loads: DataFrame, routes: DataFrame) -> DataFrame:
     per_route = (l.groupBy("month", "route_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("rev"),
                       F.count("revenue").alias("n_rev")))
-    r = routes.select("route_id", F.col("typical_distance_miles").alias("dist"))
+    r = bounded_broadcast(routes.select("route_id", F.col("typical_distance_miles").alias("dist")),
+                          LOOKUP_BROADCAST_ROWS)
     j = per_route.join(r, "route_id", "left")
     known = F.col("dist").isNotNull() & (F.col("n_rev") > 0)
     monthly = (j.groupBy("month")
@@ -356,7 +358,8 @@ def double_swipes(fuel: DataFrame) -> Column:
 
 def fuel_purchase_anomalies(fuel: DataFrame, trucks: DataFrame) -> DataFrame:
     tanks = trucks.select("truck_id", "tank_capacity_gallons")
-    f = fuel.join(tanks, "truck_id", "left").withColumn("_swipe", double_swipes(fuel))
+    f = left_join_spread(fuel, tanks, "truck_id", "truck_id", "fuel_purchase_id").withColumn(
+        "_swipe", double_swipes(fuel))
     expected = F.round(F.col("gallons").try_cast(T.DecimalType(24, 6)) * F.col("price_per_gallon"), 3)
     reasons = [
         ("over_tank", F.col("gallons") > F.col("tank_capacity_gallons")),

@@ -17,6 +17,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import LOOKUP_BROADCAST_ROWS, bounded_broadcast, left_join_spread
+
 LATE_CUTOFF = dt.datetime(2024, 7, 1)
 PREVENTABLE_CUTOFF = dt.datetime(2024, 1, 1)
 
@@ -58,8 +60,11 @@ def delivery_features(events: DataFrame, trips: DataFrame, loads: DataFrame, rou
         "event_id", "trip_id", "load_id", "facility_id", "scheduled_datetime", "on_time_flag")
     t = trips.select("trip_id", "driver_id", "truck_id", "dispatch_date")
     l = loads.select("load_id", "customer_id", "route_id", "weight_lbs")
-    r = routes.select("route_id", "typical_distance_miles")
-    j = (d.join(t, "trip_id", "left").join(l, "load_id", "left").join(r, "route_id", "left"))
+    r = bounded_broadcast(routes.select("route_id", "typical_distance_miles"),
+                          LOOKUP_BROADCAST_ROWS)
+    j = left_join_spread(d, t, "trip_id", "trip_id", "event_id")
+    j = left_join_spread(j, l, "load_id", "load_id", "event_id")
+    j = left_join_spread(j, r, "route_id", "route_id", "event_id")
     ts = F.col("scheduled_datetime")
     return j.select(
         "event_id", "on_time_flag", "scheduled_datetime",
@@ -102,7 +107,8 @@ def incident_features(incidents: DataFrame, drivers: DataFrame, trips: DataFrame
                          "cargo_damage_cost", "preventable_flag")
     d = drivers.select("driver_id", "years_experience")
     t = trips.select("trip_id", "actual_distance_miles")
-    j = i.join(d, "driver_id", "left").join(t, "trip_id", "left")
+    j = left_join_spread(left_join_spread(i, d, "driver_id", "driver_id", "incident_id"),
+                         t, "trip_id", "trip_id", "incident_id")
     return j.select(
         "incident_id", "incident_date", "preventable_flag",
         F.coalesce(F.col("incident_type"), F.lit("none")).alias("incident_type"),
