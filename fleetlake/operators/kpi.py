@@ -49,6 +49,7 @@ def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 
 
 def fuel_cost_by_route(trips: DataFrame, loads: DataFrame, fuel: DataFrame) -> DataFrame:
+    """Mean fuel cost per completed trip by its load's route; a trip with no purchase costs 0."""
     t = completed(attribute_load_money(trips, loads)).where(F.col("route_id").isNotNull())
     cost = fuel.where(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(
         F.sum("total_cost").alias("trip_fuel_cost"))
@@ -60,6 +61,7 @@ def fuel_cost_by_route(trips: DataFrame, loads: DataFrame, fuel: DataFrame) -> D
 
 
 def top_customers(loads: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
+    """The k customers with the highest revenue over all their loads, ties by customer_id."""
     per = (loads.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
            .agg(F.count(F.lit(1)).alias("loads"), _money(F.sum("revenue")).alias("revenue")))
     top = _ranked(per, [F.desc_nulls_last("revenue"), F.asc("customer_id")], k)
@@ -79,6 +81,7 @@ def _events_by_load(events: DataFrame) -> DataFrame:
 
 
 def customer_service_levels(events: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per customer: events, flagged deliveries, on-time rate and mean detention of its loads' events."""
     per_load = _events_by_load(events).join(
         loads.select("load_id", "customer_id").where(F.col("customer_id").isNotNull()), "load_id")
     return (per_load.groupBy("customer_id")
@@ -101,6 +104,7 @@ def _previous_month_change(monthly: DataFrame, cols: dict[str, str]) -> DataFram
 
 
 def seasonal_patterns(loads: DataFrame, routes: DataFrame) -> DataFrame:
+    """Monthly loads, revenue and revenue per typical route mile, with the change from the calendar month before."""
     l = loads.where(F.col("load_date").isNotNull()).select(
         month_start("load_date").alias("month"), "route_id", "revenue")
     per_route = (l.groupBy("month", "route_id")
@@ -134,6 +138,7 @@ def _truck_trip_totals(trips: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def fleet_utilization(trucks: DataFrame, trips: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every truck with its completed trips, miles, attributed revenue, fuel economy and idle share."""
     per = _truck_trip_totals(trips, loads)
     z = F.lit(0)
     return (trucks.select("truck_id").join(per, "truck_id", "left")
@@ -145,6 +150,7 @@ def fleet_utilization(trucks: DataFrame, trips: DataFrame, loads: DataFrame) ->
 
 
 def maintenance_cost_per_mile(trucks: DataFrame, trips: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Every truck with its maintenance spend, events, downtime, completed miles and cost per mile."""
     m = (maintenance.where(F.col("truck_id").isNotNull()).groupBy("truck_id")
          .agg(F.count(F.lit(1)).alias("maintenance_events"), F.sum("total_cost").alias("cost"),
               F.sum("downtime_hours").alias("downtime")))
@@ -161,6 +167,7 @@ def maintenance_cost_per_mile(trucks: DataFrame, trips: DataFrame, maintenance:
 
 
 def mpg_trend(trips: DataFrame) -> DataFrame:
+    """Fleet fuel economy per dispatch month and over that month and the two calendar months before."""
     t = completed(trips).where(F.col("actual_distance_miles").isNotNull()
                                & (F.col("fuel_gallons_used") > 0) & F.col("dispatch_date").isNotNull())
     monthly = (t.groupBy(month_start("dispatch_date").alias("month"))
@@ -175,12 +182,14 @@ def mpg_trend(trips: DataFrame) -> DataFrame:
 
 
 def costliest_incidents(incidents: DataFrame, k: int = 10) -> DataFrame:
+    """The k incidents with the highest vehicle plus cargo damage, ties by incident_id."""
     d = incidents.select("incident_id", "trip_id", "driver_id", "incident_type", "incident_date",
                          _money(damage()).alias("damage"))
     return _ranked(d, [F.desc("damage"), F.asc("incident_id")], k)
 
 
 def safety_rates(incidents: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per driver with a completed trip or an incident: incidents per million miles and preventable share."""
     inc = (incidents.where(F.col("driver_id").isNotNull()).groupBy("driver_id")
            .agg(F.count(F.lit(1)).alias("incidents"),
                 F.count_if(F.col("preventable_flag")).alias("preventable"),
@@ -204,6 +213,7 @@ def lateness_minutes(scheduled: str, actual: str) -> Column:
 
 
 def facility_delays(events: DataFrame) -> DataFrame:
+    """Per facility: events, mean and maximum detention, and mean lateness floored at zero."""
     late = F.greatest(lateness_minutes("scheduled_datetime", "actual_datetime"), F.lit(0.0))
     return (events.where(F.col("facility_id").isNotNull()).groupBy("facility_id")
             .agg(F.count(F.lit(1)).alias("events"),
@@ -222,6 +232,7 @@ def _driver_deliveries(events: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def driver_on_time(events: DataFrame, trips: DataFrame, k: int = 10) -> DataFrame:
+    """The k drivers with the best on-time rate over flagged deliveries on their trips."""
     d = _driver_deliveries(events, trips).where(F.col("deliveries") > 0)
     d = d.withColumn("on_time_rate", ratio(F.col("on_time"), F.col("deliveries")))
     return _ranked(d, [F.desc("on_time_rate"), F.asc("driver_id")], k).select(
@@ -244,6 +255,7 @@ def _driver_trip_totals(trips: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def driver_efficiency(trips: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per driver over completed trips: miles, gallons, fuel economy, attributed revenue and revenue per mile."""
     per = _driver_trip_totals(trips, loads)
     return per.select("driver_id", F.col("trips").cast("bigint").alias("trips"),
                       F.col("miles").cast("bigint").alias("miles"), "gallons",
@@ -269,6 +281,7 @@ def _profit(per_load: DataFrame, key: str) -> DataFrame:
 
 
 def route_profitability(loads: DataFrame, trips: DataFrame, fuel: DataFrame) -> DataFrame:
+    """Per lane over delivered loads: billed revenue, fuel cost of their trips, profit, margin and profit rank."""
     l = (loads.where((F.col("load_status") == "Delivered") & F.col("route_id").isNotNull())
          .select("load_id", "route_id", billed().alias("billed")))
     per_load = l.join(_fuel_cost_by_load(trips, fuel), "load_id", "left")
@@ -279,6 +292,7 @@ def route_profitability(loads: DataFrame, trips: DataFrame, fuel: DataFrame) ->
 
 
 def truck_age_maintenance(maintenance: DataFrame, trucks: DataFrame) -> DataFrame:
+    """Maintenance events and cost per serviced truck by truck age at service."""
     t = trucks.where(F.col("model_year").isNotNull()).select("truck_id", "model_year")
     per_truck_year = (maintenance.where(F.col("truck_id").isNotNull() & F.col("maintenance_date").isNotNull())
                       .groupBy("truck_id", F.year("maintenance_date").alias("y"))
@@ -293,6 +307,7 @@ def truck_age_maintenance(maintenance: DataFrame, trucks: DataFrame) -> DataFram
 
 def driver_scorecard(drivers: DataFrame, trips: DataFrame, loads: DataFrame, events: DataFrame,
                      incidents: DataFrame) -> DataFrame:
+    """Every driver with on-time rate, fuel economy, revenue per mile and incidents per million miles."""
     tt = _driver_trip_totals(trips, loads)
     dd = _driver_deliveries(events, trips)
     inc = (incidents.where(F.col("driver_id").isNotNull()).groupBy("driver_id")
@@ -313,6 +328,7 @@ def driver_scorecard(drivers: DataFrame, trips: DataFrame, loads: DataFrame, eve
 
 def customer_profitability(loads: DataFrame, trips: DataFrame, fuel: DataFrame,
                            customers: DataFrame) -> DataFrame:
+    """Per customer over delivered loads: billed revenue, fuel cost, profit, margin and share of all billing."""
     l = (loads.where((F.col("load_status") == "Delivered") & F.col("customer_id").isNotNull())
          .select("load_id", "customer_id", billed().alias("billed")))
     per_load = l.join(_fuel_cost_by_load(trips, fuel), "load_id", "left")
@@ -326,6 +342,7 @@ def customer_profitability(loads: DataFrame, trips: DataFrame, fuel: DataFrame,
 
 
 def trip_fuel_reconciliation(trips: DataFrame, fuel: DataFrame, tolerance_share: float = 0.25) -> DataFrame:
+    """Each completed trip's recorded fuel use against the gallons bought for it, flagging large gaps."""
     t = completed(trips).where(F.col("fuel_gallons_used").isNotNull()).select(
         "trip_id", "truck_id", F.col("fuel_gallons_used").alias("gallons_used"))
     f = fuel_by_trip(fuel).select("trip_id", "fuel_purchases", "fuel_gallons_purchased")
@@ -357,6 +374,7 @@ def double_swipes(fuel: DataFrame) -> Column:
 
 
 def fuel_purchase_anomalies(fuel: DataFrame, trucks: DataFrame) -> DataFrame:
+    """One row per purchase and reason: over tank, reversal, zero price, cost mismatch, double swipe."""
     tanks = trucks.select("truck_id", "tank_capacity_gallons")
     f = left_join_spread(fuel, tanks, "truck_id", "truck_id", "fuel_purchase_id").withColumn(
         "_swipe", double_swipes(fuel))
@@ -382,6 +400,7 @@ def service_order() -> tuple[Column, Column]:
 
 
 def maintenance_intervals(maintenance: DataFrame) -> DataFrame:
+    """Days and odometer miles since the truck's previous service, for every record."""
     w = Window.partitionBy("truck_id").orderBy(*service_order())
     m = maintenance.where(F.col("truck_id").isNotNull())
     return m.select("maintenance_id", "truck_id", "maintenance_date", "maintenance_type",
@@ -392,6 +411,7 @@ def maintenance_intervals(maintenance: DataFrame) -> DataFrame:
 
 
 def odometer_regressions(maintenance: DataFrame) -> DataFrame:
+    """Records whose odometer is below the highest earlier reading of the same truck."""
     w = (Window.partitionBy("truck_id").orderBy(*service_order())
          .rowsBetween(Window.unboundedPreceding, -1))
     m = maintenance.where(F.col("truck_id").isNotNull() & F.col("odometer_reading").isNotNull())
@@ -405,6 +425,7 @@ LATE_AFTER_MINUTES = 15
 
 
 def facility_detention_monthly(events: DataFrame) -> DataFrame:
+    """Per facility and schedule month: events, detention, late events (over 15 minutes) and late share."""
     both = _both("scheduled_datetime", "actual_datetime")
     late = both & (lateness_minutes("scheduled_datetime", "actual_datetime") > LATE_AFTER_MINUTES)
     e = events.where(F.col("facility_id").isNotNull() & F.col("scheduled_datetime").isNotNull())
@@ -418,6 +439,7 @@ def facility_detention_monthly(events: DataFrame) -> DataFrame:
 
 
 def fuel_price_by_state_month(fuel: DataFrame) -> DataFrame:
+    """Per state and month: purchases, gallons, cost, volume-weighted price and price range."""
     f = fuel.where((F.col("gallons") > 0) & F.col("total_cost").isNotNull()
                    & (F.col("price_per_gallon") > 0))
     return (f.groupBy("location_state", month_start("purchase_date").alias("month"))
@@ -431,6 +453,7 @@ def fuel_price_by_state_month(fuel: DataFrame) -> DataFrame:
 
 
 def lane_on_time_monthly(events: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per lane and schedule month: flagged deliveries, on-time count and rate."""
     d = events.where((F.col("event_type") == "Delivery") & F.col("on_time_flag").isNotNull()
                      & F.col("load_id").isNotNull())
     per = (d.groupBy("load_id", month_start("scheduled_datetime").alias("month"))
@@ -442,6 +465,7 @@ def lane_on_time_monthly(events: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def load_status_summary(loads: DataFrame) -> DataFrame:
+    """Per load month and status: loads, revenue and share of the month's loads."""
     per = (loads.where(F.col("load_date").isNotNull())
            .groupBy(month_start("load_date").alias("month"), "load_status")
            .agg(F.count(F.lit(1)).alias("loads"), _money(F.sum("revenue")).alias("revenue")))

@@ -30,3 +30,10 @@ def test_report_scans_read_pruned_columns(spark, data_dir):
     plan = plan_text(reports.mpg_trend(spark, data_dir))
     schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "average_mpg" not in schema and "idle_time_hours" not in schema
+
+
+def test_command_line_lists_jobs_that_need_only_a_folder():
+    from fleetlake.__main__ import jobs
+    found = jobs()
+    assert {"route_profitability", "silver_trips", "fact_trips", "stream_fuel_dedup"} <= set(found)
+    assert "load_bronze_layer" not in found
