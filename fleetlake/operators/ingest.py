@@ -224,3 +224,17 @@ def load_bronze(spark: SparkSession, read: Callable[[TableSpec], DataFrame], roo
     for specs in (REFERENCE_TABLES, TRANSACTION_TABLES, ANALYTICS_TABLES):
         results += load_group(spark, read, specs, root, max_rejects)
     return finish(spark, results, root, raise_on_failure)
+
+
+def load_text_extract(spark: SparkSession, path: str, spec: TableSpec, root: str) -> DataFrame:
+    """Typed rows of a delimited text extract; rejected lines go to the quarantine with reasons.
+
+    The text is typed once and staged, so the rejects and the accepted rows come
+    from one parse of the file.
+    """
+    from fleetlake.sources.delimited import read_delimited, split_delimited
+    staging = f"{root}/staging/text/{spec.name}"
+    full_refresh(read_delimited(spark, path, spec), staging)
+    good, bad = split_delimited(spark.read.parquet(staging), spec)
+    full_refresh(bad, f"{root}/quarantine/{spec.name}_text")
+    return good

@@ -101,3 +101,24 @@ def test_rejects_count_distinct_rows_of_the_audit(spark, data_dir):
                  rejects.groupBy("table_name").agg(F.count_distinct("row_key").alias("n")).collect()}
     assert per_table.get("delivery_events", 0) > 0
     assert set(rejects.select("reason").distinct().toPandas()["reason"]) <= {"too_long", "bad_type"}
+
+
+def test_text_extract_load_quarantines_bad_lines(spark, tmp_path):
+    # Made-up extract with one good line and one line holding a letter in a number column.
+    spec = SPECS["routes"]
+    (tmp_path / "r").mkdir()
+    (tmp_path / "r" / "routes.csv").write_text(
+        ",".join(spec.names) + "\nRTE1,A,TX,B,TX,10,1.00,0.10,1\nRTE2,A,TX,B,TX,1O,1.00,0.10,1\n")
+    root = str(tmp_path / "lake")
+    good = ingest.load_text_extract(spark, str(tmp_path / "r"), spec, root)
+    assert [r["route_id"] for r in good.collect()] == ["RTE1"]
+    bad = read_layer(spark, f"{root}/quarantine/routes_text").collect()
+    assert [(r["row_key"], r["reason"]) for r in bad] == [("RTE2", "bad_type:typical_distance_miles")]
+
+
+def test_large_tables_are_laid_out_by_month(spark, data_dir, tmp_path):
+    import os
+    root = str(tmp_path / "lake")
+    bronze.load_transaction_group(spark, data_dir, 10 ** 9, root)
+    months = [d for d in os.listdir(f"{root}/bronze/delivery_events") if d.startswith("part_month=")]
+    assert len(months) >= 12
