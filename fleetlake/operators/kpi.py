@@ -12,12 +12,15 @@ and ranks or compares only aggregated rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions.numeric import month_start, ratio
 from fleetlake.operators.joins import LOOKUP_BROADCAST_ROWS, bounded_broadcast, left_join_spread
+from fleetlake.operators.sequence import with_previous, with_previous_max
 from fleetlake.operators.model import (
     attribute_load_money, completed, damage, deliveries_by_trip, fuel_by_trip,
 )
@@ -358,26 +361,32 @@ def trip_fuel_reconciliation(trips: DataFrame, fuel: DataFrame, tolerance_share:
 DOUBLE_SWIPE_SECONDS = 300
 
 
-def double_swipes(fuel: DataFrame) -> Column:
-    """True for a purchase repeating the same card, gallons and price within 5 minutes.
+SWIPE_KEY = ("fuel_card_number", "gallons", "price_per_gallon")
+
+
+def flag_double_swipes(fuel: DataFrame) -> DataFrame:
+    """Adds _swipe: true for a purchase repeating the same card, gallons and price within 5 minutes.
 
     The earlier purchase sorting right before it in (purchase_date, id) order is
-    the nearest one, so one lag per (card, gallons, price) decides.
+    the nearest one, so the previous row of each (card, gallons, price) decides.
+    Rows are split by purchase day, so a card with a third of all purchases is
+    spread over many tasks; rows missing a key part can never match and skip it.
     """
-    w = Window.partitionBy("fuel_card_number", "gallons", "price_per_gallon").orderBy(
-        "purchase_date", "fuel_purchase_id")
-    prev = F.lag("purchase_date").over(w)
-    same_key = (F.col("fuel_card_number").isNotNull() & F.col("gallons").isNotNull()
-                & F.col("price_per_gallon").isNotNull() & F.col("purchase_date").isNotNull())
-    return F.coalesce(same_key & (F.timestamp_diff("SECOND", prev, F.col("purchase_date"))
-                                  <= DOUBLE_SWIPE_SECONDS), F.lit(False))
+    keyed = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in SWIPE_KEY]) \
+        & F.col("purchase_date").isNotNull()
+    candidates = with_previous(fuel.where(keyed), list(SWIPE_KEY), "purchase_date",
+                               "fuel_purchase_id", ["purchase_date"], unit="day")
+    within = F.timestamp_diff("SECOND", F.col("prev_purchase_date"), F.col("purchase_date")) \
+        <= DOUBLE_SWIPE_SECONDS
+    flagged = candidates.withColumn("_swipe", F.coalesce(within, F.lit(False))).drop("prev_purchase_date")
+    others = fuel.where(~F.coalesce(keyed, F.lit(False))).withColumn("_swipe", F.lit(False))
+    return flagged.unionByName(others)
 
 
 def fuel_purchase_anomalies(fuel: DataFrame, trucks: DataFrame) -> DataFrame:
     """One row per purchase and reason: over tank, reversal, zero price, cost mismatch, double swipe."""
     tanks = trucks.select("truck_id", "tank_capacity_gallons")
-    f = left_join_spread(fuel, tanks, "truck_id", "truck_id", "fuel_purchase_id").withColumn(
-        "_swipe", double_swipes(fuel))
+    f = left_join_spread(flag_double_swipes(fuel), tanks, "truck_id", "truck_id", "fuel_purchase_id")
     expected = F.round(F.col("gallons").try_cast(T.DecimalType(24, 6)) * F.col("price_per_gallon"), 3)
     reasons = [
         ("over_tank", F.col("gallons") > F.col("tank_capacity_gallons")),
@@ -401,24 +410,25 @@ def service_order() -> tuple[Column, Column]:
 
 def maintenance_intervals(maintenance: DataFrame) -> DataFrame:
     """Days and odometer miles since the truck's previous service, for every record."""
-    w = Window.partitionBy("truck_id").orderBy(*service_order())
     m = maintenance.where(F.col("truck_id").isNotNull())
-    return m.select("maintenance_id", "truck_id", "maintenance_date", "maintenance_type",
-                    F.datediff("maintenance_date", F.lag("maintenance_date").over(w))
-                    .cast("int").alias("days_since_previous"),
-                    (F.col("odometer_reading") - F.lag("odometer_reading").over(w))
-                    .cast("int").alias("miles_since_previous"))
+    p = with_previous(m, "truck_id", "maintenance_date", "maintenance_id",
+                      ["maintenance_date", "odometer_reading"])
+    return p.select("maintenance_id", "truck_id", "maintenance_date", "maintenance_type",
+                    F.datediff("maintenance_date", "prev_maintenance_date").cast("int")
+                    .alias("days_since_previous"),
+                    (F.col("odometer_reading") - F.col("prev_odometer_reading")).cast("int")
+                    .alias("miles_since_previous"))
 
 
 def odometer_regressions(maintenance: DataFrame) -> DataFrame:
     """Records whose odometer is below the highest earlier reading of the same truck."""
-    w = (Window.partitionBy("truck_id").orderBy(*service_order())
-         .rowsBetween(Window.unboundedPreceding, -1))
     m = maintenance.where(F.col("truck_id").isNotNull() & F.col("odometer_reading").isNotNull())
-    r = m.select("maintenance_id", "truck_id", "maintenance_date", "odometer_reading",
-                 F.max("odometer_reading").over(w).alias("previous_max"))
-    return (r.where(F.col("odometer_reading") < F.col("previous_max"))
-            .withColumn("shortfall", (F.col("previous_max") - F.col("odometer_reading")).cast("int")))
+    r = with_previous_max(m, "truck_id", "maintenance_date", "maintenance_id", "odometer_reading")
+    return (r.where(F.col("odometer_reading") < F.col("prev_max_odometer_reading"))
+            .select("maintenance_id", "truck_id", "maintenance_date", "odometer_reading",
+                    F.col("prev_max_odometer_reading").alias("previous_max"),
+                    (F.col("prev_max_odometer_reading") - F.col("odometer_reading")).cast("int")
+                    .alias("shortfall")))
 
 
 LATE_AFTER_MINUTES = 15
