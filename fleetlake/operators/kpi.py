@@ -378,7 +378,7 @@ def flag_double_swipes(fuel: DataFrame) -> DataFrame:
                                "fuel_purchase_id", ["purchase_date"], unit="day")
     within = F.timestamp_diff("SECOND", F.col("prev_purchase_date"), F.col("purchase_date")) \
         <= DOUBLE_SWIPE_SECONDS
-    flagged = candidates.withColumn("_swipe", F.coalesce(within, F.lit(False))).drop("prev_purchase_date")
+    flagged = candidates.select(*fuel.columns, F.coalesce(within, F.lit(False)).alias("_swipe"))
     others = fuel.where(~F.coalesce(keyed, F.lit(False))).withColumn("_swipe", F.lit(False))
     return flagged.unionByName(others)
 
