@@ -521,3 +521,35 @@ def facility_hourly_profile(events: DataFrame) -> DataFrame:
                  F.count_if(F.col("on_time_flag")).alias("on_time"),
                  F.avg("detention_minutes").alias("avg_detention_minutes"))
             .withColumn("on_time_rate", ratio(F.col("on_time"), F.col("flagged"))))
+
+
+# Upper bounds (inclusive) of the years-of-experience bands; the last band is open.
+EXPERIENCE_BANDS = (2, 5, 10, 20)
+
+
+def experience_band(years: Column, bounds=EXPERIENCE_BANDS) -> Column:
+    """A label such as '0-2', '3-5' or '21+' for a number of years; NULL stays NULL."""
+    out = F.lit(f"{bounds[-1] + 1}+")
+    lower = [0] + [b + 1 for b in bounds[:-1]]
+    for lo, hi in reversed(list(zip(lower, bounds))):
+        out = F.when(years <= hi, F.lit(f"{lo}-{hi}")).otherwise(out)
+    return F.when(years.isNotNull(), out)
+
+
+def driver_tenure_safety(drivers: DataFrame, trips: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per experience band of silver drivers: drivers, miles, incidents per million miles, preventable share."""
+    miles = (completed(trips).where(F.col("driver_id").isNotNull()).groupBy("driver_id")
+             .agg(F.sum("actual_distance_miles").alias("m")))
+    inc = (incidents.where(F.col("driver_id").isNotNull()).groupBy("driver_id")
+           .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("preventable_flag")).alias("p"),
+                F.count("preventable_flag").alias("f")))
+    d = (drivers.select("driver_id", experience_band(F.col("years_experience")).alias("experience_band"))
+         .join(miles, "driver_id", "left").join(inc, "driver_id", "left"))
+    z = F.lit(0)
+    return (d.groupBy("experience_band")
+            .agg(F.count(F.lit(1)).alias("drivers"), F.coalesce(F.sum("m"), z).cast("bigint").alias("miles"),
+                 F.coalesce(F.sum("n"), z).cast("bigint").alias("incidents"),
+                 F.sum("p").alias("_p"), F.sum("f").alias("_f"))
+            .select("experience_band", "drivers", "miles", "incidents",
+                    ratio(F.col("incidents") * F.lit(1_000_000), F.col("miles")).alias("incidents_per_million_miles"),
+                    ratio(F.col("_p"), F.col("_f")).alias("preventable_share")))

@@ -104,7 +104,8 @@ def deliveries_by_trip(events: DataFrame) -> DataFrame:
                  F.sum("detention_minutes").alias("detention_minutes")))
 
 
-def damage(df: DataFrame | None = None) -> Column:
+def damage() -> Column:
+    """Vehicle plus cargo damage, a NULL part counting as 0."""
     return F.coalesce(F.col("vehicle_damage_cost"), F.lit(0)) + F.coalesce(F.col("cargo_damage_cost"), F.lit(0))
 
 

@@ -412,3 +412,25 @@ SELECT facility_id, hour(scheduled_datetime)::INTEGER AS hour_of_day, count(*)::
 FROM s_delivery_events WHERE event_type = 'Delivery' AND facility_id IS NOT NULL AND scheduled_datetime IS NOT NULL
 GROUP BY 1, 2
 """)
+
+
+def driver_tenure_safety(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpi.driver_tenure_safety(*_c(spark, data_dir, "drivers", "trips", "safety_incidents"))
+
+
+DRIVER_TENURE_SAFETY_SQL = with_cleansed(["drivers", "trips", "safety_incidents"], """,
+m AS (SELECT driver_id, sum(actual_distance_miles) AS m FROM s_trips
+      WHERE trip_status = 'Completed' AND driver_id IS NOT NULL GROUP BY driver_id),
+i AS (SELECT driver_id, count(*) AS n, count(*) FILTER (WHERE preventable_flag) AS p, count(preventable_flag) AS f
+      FROM s_safety_incidents WHERE driver_id IS NOT NULL GROUP BY driver_id),
+d AS (SELECT d.driver_id,
+        CASE WHEN d.years_experience IS NULL THEN NULL WHEN d.years_experience <= 2 THEN '0-2'
+             WHEN d.years_experience <= 5 THEN '3-5' WHEN d.years_experience <= 10 THEN '6-10'
+             WHEN d.years_experience <= 20 THEN '11-20' ELSE '21+' END AS experience_band, m.m, i.n, i.p, i.f
+      FROM s_drivers d LEFT JOIN m USING (driver_id) LEFT JOIN i USING (driver_id))
+SELECT experience_band, count(*)::BIGINT AS drivers, coalesce(sum(m), 0)::BIGINT AS miles,
+  coalesce(sum(n), 0)::BIGINT AS incidents,
+  coalesce(sum(n), 0) * 1000000.0 / nullif(coalesce(sum(m), 0), 0) AS incidents_per_million_miles,
+  sum(p)::DOUBLE / nullif(sum(f), 0) AS preventable_share
+FROM d GROUP BY experience_band
+""")

@@ -66,3 +66,10 @@ def test_double_swipes_within_five_minutes(spark):
     got = {r["fuel_purchase_id"] for r in kpi.fuel_purchase_anomalies(f, trucks).collect()
            if r["reason"] == "double_swipe"}
     assert got == {"F2", "F4"}
+
+
+def test_experience_bands_have_inclusive_upper_bounds(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(y,) for y in (0, 2, 3, 5, 6, 10, 11, 20, 21, 40, None)], "y int")
+    got = [r[0] for r in df.select(kpi.experience_band(F.col("y"))).collect()]
+    assert got == ["0-2", "0-2", "3-5", "3-5", "6-10", "6-10", "11-20", "11-20", "21+", "21+", None]
