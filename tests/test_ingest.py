@@ -122,3 +122,27 @@ def test_large_tables_are_laid_out_by_month(spark, data_dir, tmp_path):
     bronze.load_transaction_group(spark, data_dir, 10 ** 9, root)
     months = [d for d in os.listdir(f"{root}/bronze/delivery_events") if d.startswith("part_month=")]
     assert len(months) >= 12
+
+
+def test_header_only_file_and_text_at_its_width(spark, tmp_path):
+    spec = SPECS["routes"]
+    (tmp_path / "h").mkdir()
+    (tmp_path / "h" / "routes.csv").write_text(",".join(spec.names) + "\n")
+    good, bad = split_delimited(read_delimited(spark, str(tmp_path / "h"), spec), spec)
+    assert good.count() == 0 and bad.count() == 0
+    (tmp_path / "w").mkdir()
+    city = "C" * 50  # exactly the declared width of origin_city
+    (tmp_path / "w" / "routes.csv").write_text(
+        ",".join(spec.names) + f"\nRTE1,{city},TX,B,TX,10,1.00,0.10,1\nRTE2,{city}C,TX,B,TX,10,1.00,0.10,1\n")
+    good, bad = split_delimited(read_delimited(spark, str(tmp_path / "w"), spec), spec)
+    assert [r["route_id"] for r in good.collect()] == ["RTE1"]
+    assert [r["reason"] for r in bad.collect()] == ["too_long:origin_city"]
+
+
+def test_reject_details_cover_every_bad_column(spark):
+    spec = SPECS["safety_incidents"]
+    row = ("I" * 21, None, None, None, None, None, "X" * 21, "TXS", "True", "TRUEX", None, None, None, None, None)
+    df = ingest.with_reasons(spark.createDataFrame([row], spec.schema), spec)
+    got = sorted((r["column_name"], r["reason"]) for r in ingest.quarantine_rows(df, spec).collect())
+    assert got == [("incident_id", "too_long"), ("injury_flag", "too_long"), ("location_city", "too_long"),
+                   ("location_state", "too_long")]
