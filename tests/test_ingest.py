@@ -141,7 +141,7 @@ def test_header_only_file_and_text_at_its_width(spark, tmp_path):
 
 def test_reject_details_cover_every_bad_column(spark):
     spec = SPECS["safety_incidents"]
-    row = ("I" * 21, None, None, None, None, None, "X" * 21, "TXS", "True", "TRUEX", None, None, None, None, None)
+    row = ("I" * 21, None, None, None, None, None, "X" * 21, "TXS", "True", "TRUEXX", None, None, None, None, None)
     df = ingest.with_reasons(spark.createDataFrame([row], spec.schema), spec)
     got = sorted((r["column_name"], r["reason"]) for r in ingest.quarantine_rows(df, spec).collect())
     assert got == [("incident_id", "too_long"), ("injury_flag", "too_long"), ("location_city", "too_long"),
