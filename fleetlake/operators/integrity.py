@@ -26,24 +26,42 @@ RELATIONSHIPS: tuple[tuple[str, str, str], ...] = tuple(
 
 def referential_integrity(tables: Mapping[str, DataFrame],
                           relationships: Sequence[tuple[str, str, str]] = RELATIONSHIPS) -> DataFrame:
-    """Rows, NULL keys and orphaned keys per relationship; comparison is exact."""
-    frames = []
+    """Rows, NULL keys and orphaned keys per relationship; comparison is exact.
+
+    Each table is scanned once: a child's foreign keys are stacked and counted
+    per (column, key) on the map side, and all of them meet one union of the
+    parents' keys, tagged by parent table, in a single join.
+    """
+    by_child: dict[str, list[tuple[str, str]]] = {}
     for child, col, parent in relationships:
-        pkey = SPECS[parent].id_column
-        keys = (tables[child].groupBy(F.col(col).alias("k"))
-                .agg(F.count(F.lit(1)).alias("n")))
-        parents = tables[parent].select(F.col(pkey).alias("k")).where(F.col("k").isNotNull()).distinct()
-        matched = keys.join(parents.withColumn("found", F.lit(True)), "k", "left")
-        frames.append(matched.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("child_rows"),
-            F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0))
-            .cast("bigint").alias("null_keys"),
-            F.coalesce(F.sum(F.when(F.col("k").isNotNull() & F.col("found").isNull(), F.col("n"))),
-                       F.lit(0)).cast("bigint").alias("orphan_rows"))
-            .select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
-                    F.lit(parent).alias("parent_table"), "child_rows", "null_keys",
-                    "orphan_rows"))
-    return reduce(DataFrame.unionByName, frames)
+        by_child.setdefault(child, []).append((col, parent))
+    keys = reduce(DataFrame.unionByName, [
+        tables[child].select(F.inline(F.array(*[
+            F.struct(F.lit(col).alias("child_column"), F.lit(parent).alias("parent_table"),
+                     F.col(col).cast("string").alias("k")) for col, parent in rels])))
+        .groupBy("child_column", "parent_table", "k").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("child_table", F.lit(child))
+        for child, rels in by_child.items()])
+    parents = reduce(DataFrame.unionByName, [
+        tables[p].select(F.lit(p).alias("parent_table"),
+                         F.col(SPECS[p].id_column).cast("string").alias("k"))
+        for p in sorted({parent for _, _, parent in relationships})])
+    found = parents.where(F.col("k").isNotNull()).distinct().withColumn("found", F.lit(True))
+    matched = keys.join(found, ["parent_table", "k"], "left")
+    z = F.lit(0)
+    stats = (matched.groupBy("child_table", "child_column", "parent_table")
+             .agg(F.coalesce(F.sum("n"), z).cast("bigint").alias("child_rows"),
+                  F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), z).cast("bigint")
+                  .alias("null_keys"),
+                  F.coalesce(F.sum(F.when(F.col("k").isNotNull() & F.col("found").isNull(), F.col("n"))), z)
+                  .cast("bigint").alias("orphan_rows")))
+    spark = next(iter(tables.values())).sparkSession
+    listed = spark.createDataFrame(list(relationships), "child_table string, child_column string, "
+                                                        "parent_table string")
+    return (listed.join(stats, ["child_table", "child_column", "parent_table"], "left")
+            .select("child_table", "child_column", "parent_table",
+                    *[F.coalesce(c, z).cast("bigint").alias(c)
+                      for c in ("child_rows", "null_keys", "orphan_rows")]))
 
 
 def _measures(df: DataFrame) -> list[str]:

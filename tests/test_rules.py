@@ -141,3 +141,15 @@ def test_row_rules_share_one_scan(spark, data_dir):
     from tests.helpers import plan_text
     plan = plan_text(q.run_suite(df, row_rules), "simple")
     assert plan.count("FileScan parquet") == 1
+
+
+def test_relationships_of_an_empty_child_still_report(spark, data_dir):
+    from fleetlake.operators import integrity
+    from fleetlake.sources.extracts import read_extracts
+    names = sorted({t for rel in integrity.RELATIONSHIPS for t in (rel[0], rel[2])})
+    tables = read_extracts(spark, data_dir, names)
+    tables["safety_incidents"] = tables["safety_incidents"].limit(0)
+    rows = {(r["child_table"], r["child_column"]): r for r in integrity.referential_integrity(tables).collect()}
+    assert len(rows) == 16
+    assert rows[("safety_incidents", "driver_id")]["child_rows"] == 0
+    assert rows[("trips", "load_id")]["child_rows"] == tables["trips"].count()
