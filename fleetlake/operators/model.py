@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from fleetlake.functions.numeric import month_start, ratio
 from fleetlake.operators.cleanse import AUDIT_COLUMN
-from fleetlake.operators.joins import NULL_KEY_PREFIX, spread_nulls
+from fleetlake.operators.joins import spread_nulls
 from fleetlake.specs import SPECS
 
 MONEY = T.DecimalType(18, 3)

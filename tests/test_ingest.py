@@ -1,6 +1,5 @@
 """Bronze loads: typed text extracts, rejects, audits, failed tables and reruns."""
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
