@@ -2,7 +2,7 @@
 
 JOB is the name of a job function in ``fleetlake.plans`` (for example
 ``route_profitability`` or ``silver_trips``). The result is shown, or written as
-Parquet to ``--output``.
+Parquet to ``--output``, which must be a new path.
 """
 
 from __future__ import annotations
@@ -35,13 +35,14 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="fleetlake", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("folder", help="folder holding the <table>.parquet extracts")
-    parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--output", help="write the result here as Parquet instead of showing it; "
+                                         "the path must not exist yet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fleetlake-{args.job}").getOrCreate()
     result = available[args.job](spark, args.folder)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 
