@@ -60,9 +60,14 @@ def check_not_blank(name, dimension, col) -> Rule:
     return Rule(name, dimension, blank(col))
 
 
-def check_trimmed(name, dimension, col) -> Rule:
-    """Non-NULL text with a leading or trailing space."""
-    return Rule(name, dimension, _flag(_c(col) != F.trim(_c(col))))
+def check_trimmed(name, dimension, col, compat: bool = False) -> Rule:
+    """Non-NULL text with a leading or trailing space.
+
+    With ``compat``, comparison ignores trailing spaces, as the source system's
+    string equality does, so only leading spaces are flagged.
+    """
+    c = _c(col)
+    return Rule(name, dimension, _flag((F.rtrim(c) if compat else c) != F.trim(c)))
 
 
 def check_clean_text(name, dimension, col) -> Rule:
@@ -75,10 +80,15 @@ def check_fixed_length(name, dimension, col, n: int) -> Rule:
     return Rule(name, dimension, blank(col) | _flag(rtrim_length(col) != n))
 
 
-def check_city_state(name, dimension, city, state) -> Rule:
-    """Unclean city, NULL state, or a state whose length is not 2."""
-    return Rule(name, dimension,
-                unclean(city) | _c(state).isNull() | _flag(rtrim_length(state) != 2))
+def check_city_state(name, dimension, city, state, compat: bool = False) -> Rule:
+    """Unclean city, NULL state, or a state whose length is not 2.
+
+    With ``compat``, a NULL state passes, as in the source system's check.
+    """
+    bad_state = _flag(rtrim_length(state) != 2)
+    if not compat:
+        bad_state = bad_state | _c(state).isNull()
+    return Rule(name, dimension, unclean(city) | bad_state)
 
 
 def check_date_order(name, dimension, start, end) -> Rule:
@@ -107,10 +117,15 @@ def check_not_zero(name, dimension, col) -> Rule:
     return Rule(name, dimension, _flag(_c(col) == 0))
 
 
-def check_in_range(name, dimension, col, lo: float, hi: float) -> Rule:
-    """NULL, NaN, or outside the inclusive bounds."""
+def check_in_range(name, dimension, col, lo: float, hi: float, compat: bool = False) -> Rule:
+    """NULL, NaN, or outside the inclusive bounds.
+
+    With ``compat``, 0 is flagged too: the source system compared the number
+    with an empty string, which converts to 0.
+    """
     c = _c(col)
-    return Rule(name, dimension, c.isNull() | F.isnan(c) | _flag(~c.between(lo, hi)))
+    bad = c.isNull() | F.isnan(c) | _flag(~c.between(lo, hi))
+    return Rule(name, dimension, bad | _flag(c == 0) if compat else bad)
 
 
 def check_zero_coordinates(name, dimension, lat, lon) -> Rule:
@@ -124,11 +139,26 @@ def check_non_negative(name, dimension, col) -> Rule:
 # Group rules ------------------------------------------------------------------------------
 
 def check_unique(name, dimension, cols: str | Sequence[str]) -> Rule:
-    """Values (NULLs as one value) held by more than one row."""
+    """Values (NULLs as one value) held by more than one row, compared exactly."""
     cols = (cols,) if isinstance(cols, str) else tuple(cols)
     return Rule(name, dimension, group_by=cols)
 
 
+# Collation under which text compares ignoring case and trailing spaces.
+LENIENT_COLLATION = "UTF8_LCASE_RTRIM"
+
+
+def lenient(df: DataFrame) -> DataFrame:
+    """Text columns re-collated to compare ignoring case and trailing spaces.
+
+    Rules run on this frame reproduce the source system's default collation,
+    where 'a', 'A' and 'a ' are one value.
+    """
+    text = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    return df.select(*[F.collate(F.col(c), LENIENT_COLLATION).alias(c) if c in text else F.col(c)
+                       for c in df.columns])
+
+
 def check_one_id_per_name(name, dimension, name_col: str, id_col: str) -> Rule:
     """Non-NULL names held by two or more distinct non-NULL ids."""
     return Rule(name, dimension, group_by=(name_col,), distinct_of=id_col,
@@ -220,11 +250,11 @@ ALLOWED_CREDIT_TERMS = (0, 15, 30, 45, 60, 90)
 EARLIEST_CONTRACT = dt.date(2000, 1, 1)
 
 
-def customer_rules(as_of: dt.date) -> list[Rule]:
+def customer_rules(as_of: dt.date, compat: bool = False) -> list[Rule]:
     return [
         check_not_null("customer_id_not_null", COMPLETENESS, "customer_id"),
         check_unique("customer_id_unique", UNIQUENESS, "customer_id"),
-        check_trimmed("customer_name_trimmed", CONSISTENCY, "customer_name"),
+        check_trimmed("customer_name_trimmed", CONSISTENCY, "customer_name", compat),
         check_one_id_per_name("customer_name_one_id", UNIQUENESS, "customer_name", "customer_id"),
         check_clean_text("customer_type_clean", CONSISTENCY, "customer_type"),
         check_clean_text("primary_freight_type_clean", CONSISTENCY, "primary_freight_type"),
@@ -243,28 +273,29 @@ def customer_rules(as_of: dt.date) -> list[Rule]:
 FACILITY_ID_LENGTH = 8
 
 
-def facility_rules() -> list[Rule]:
+def facility_rules(compat: bool = False) -> list[Rule]:
     return [
         check_fixed_length("facility_id_format", VALIDITY, "facility_id", FACILITY_ID_LENGTH),
         check_clean_text("facility_name_clean", CONSISTENCY, "facility_name"),
         check_clean_text("city_clean", CONSISTENCY, "city"),
         check_not_blank("facility_type_not_blank", COMPLETENESS, "facility_type"),
-        check_city_state("city_state_valid", VALIDITY, "city", "state"),
-        check_in_range("latitude_range", RANGE, "latitude", -90.0, 90.0),
-        check_in_range("longitude_range", RANGE, "longitude", -180.0, 180.0),
+        check_city_state("city_state_valid", VALIDITY, "city", "state", compat),
+        check_in_range("latitude_range", RANGE, "latitude", -90.0, 90.0, compat),
+        check_in_range("longitude_range", RANGE, "longitude", -180.0, 180.0, compat),
         check_zero_coordinates("zero_coordinates", VALIDITY, "latitude", "longitude"),
         check_unique("duplicate_coordinates", UNIQUENESS, ("latitude", "longitude")),
         check_unique("duplicate_names", UNIQUENESS, "facility_name"),
     ]
 
 
-def quality_drivers(df: DataFrame) -> DataFrame:
-    return run_suite(df, driver_rules())
+def quality_drivers(df: DataFrame, compat: bool = False) -> DataFrame:
+    return run_suite(lenient(df) if compat else df, driver_rules())
 
 
-def quality_customers(df: DataFrame, as_of: dt.date) -> DataFrame:
-    return run_suite(df, customer_rules(as_of))
+def quality_customers(df: DataFrame, as_of: dt.date, compat: bool = False) -> DataFrame:
+    """The customer suite; ``compat`` reproduces the source system's comparisons literally."""
+    return run_suite(lenient(df) if compat else df, customer_rules(as_of, compat))
 
 
-def quality_facilities(df: DataFrame) -> DataFrame:
-    return run_suite(df, facility_rules())
+def quality_facilities(df: DataFrame, compat: bool = False) -> DataFrame:
+    return run_suite(lenient(df) if compat else df, facility_rules(compat))

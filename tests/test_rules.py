@@ -153,3 +153,31 @@ def test_relationships_of_an_empty_child_still_report(spark, data_dir):
     assert len(rows) == 16
     assert rows[("safety_incidents", "driver_id")]["child_rows"] == 0
     assert rows[("trips", "load_id")]["child_rows"] == tables["trips"].count()
+
+
+def test_compat_trimmed_ignores_trailing_spaces(spark):
+    rows = [("a", " a"), ("b", "a "), ("c", "a")]
+    got = flagged(spark, q.check_trimmed("x", q.CONSISTENCY, "v", compat=True), rows, "k string, v string")
+    assert got == ["a"]
+
+
+def test_compat_city_state_lets_null_state_pass(spark):
+    rows = [("a", "Austin", None), ("b", "Austin", "T"), ("c", "Austin", "TX")]
+    got = flagged(spark, q.check_city_state("x", q.VALIDITY, "city", "state", compat=True), rows,
+                  "k string, city string, state string")
+    assert got == ["b"]
+
+
+def test_compat_range_flags_zero(spark):
+    rows = [("a", 0.0), ("b", 45.0), ("c", 91.0)]
+    got = flagged(spark, q.check_in_range("x", q.RANGE, "v", -90.0, 90.0, compat=True), rows, "k string, v double")
+    assert sorted(got) == ["a", "c"]
+
+
+def test_compat_suite_groups_case_and_trailing_space_variants(spark):
+    from fleetlake.specs import SPECS
+    rows = [(i, n) + (None,) * 7 for i, n in (("F1", "Hub"), ("F2", "hub "), ("F3", "Dock"))]
+    df = spark.createDataFrame(rows, SPECS["facilities"].schema)
+    exact = {r["check"]: r["violations"] for r in q.quality_facilities(df).collect()}
+    loose = {r["check"]: r["violations"] for r in q.quality_facilities(df, compat=True).collect()}
+    assert exact["duplicate_names"] == 0 and loose["duplicate_names"] == 1
