@@ -14,18 +14,21 @@ from fleetlake.operators.ingest import full_refresh
 from fleetlake.sources.extracts import read_layer
 
 
-def quality_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_drivers(read_extract(spark, data_dir, "drivers"))
+def quality_drivers(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
+    """The nine-rule driver suite; ``compat`` compares text as the source system does."""
+    return quality.quality_drivers(read_extract(spark, data_dir, "drivers"), compat)
 
 
-def quality_customers(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def quality_customers(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                      compat: bool = False) -> DataFrame:
     """The customer suite as of a date; by default today, as the source system checks it."""
     return quality.quality_customers(read_extract(spark, data_dir, "customers"),
-                                     as_of or dt.date.today())
+                                     as_of or dt.date.today(), compat)
 
 
-def quality_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_facilities(read_extract(spark, data_dir, "facilities"))
+def quality_facilities(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
+    """The ten-rule facility suite; ``compat`` compares text as the source system does."""
+    return quality.quality_facilities(read_extract(spark, data_dir, "facilities"), compat)
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

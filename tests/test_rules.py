@@ -181,3 +181,11 @@ def test_compat_suite_groups_case_and_trailing_space_variants(spark):
     exact = {r["check"]: r["violations"] for r in q.quality_facilities(df).collect()}
     loose = {r["check"]: r["violations"] for r in q.quality_facilities(df, compat=True).collect()}
     assert exact["duplicate_names"] == 0 and loose["duplicate_names"] == 1
+
+
+def test_compat_suites_run_on_the_extracts(spark, data_dir):
+    from fleetlake.plans import checks
+    for suite in (checks.quality_drivers, checks.quality_customers, checks.quality_facilities):
+        exact = {r["check"]: r["violations"] for r in suite(spark, data_dir).collect()}
+        loose = {r["check"]: r["violations"] for r in suite(spark, data_dir, compat=True).collect()}
+        assert set(exact) == set(loose)
