@@ -4,6 +4,8 @@ import math
 import os
 import re
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from fleetlake.operators import approx, graph
@@ -46,10 +48,12 @@ def _entities_brute_force(rows):
     return {i: (c, sizes[c]) for i, c in comp.items()}
 
 
-def test_entity_resolution_matches_union_find(spark, data_dir):
-    rows = read_extract(spark, data_dir, "customers").collect()
+@pytest.mark.parametrize("sf", ["sf0.01", "odd", "sf0.1"])
+def test_entity_resolution_matches_union_find(spark, sf):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    rows = read_extract(spark, folder, "customers").collect()
     got = {r["customer_id"]: (r["entity_id"], r["entity_size"])
-           for r in network.customer_entity_resolution(spark, data_dir).collect()}
+           for r in network.customer_entity_resolution(spark, folder).collect()}
     assert got == _entities_brute_force(rows)
     assert any(size > 1 for _, size in got.values())
 
