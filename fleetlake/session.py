@@ -9,7 +9,9 @@ a folder under the lake root.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "spark.fleetlake.lake.root"
 
@@ -34,3 +36,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or f"{lake_root(spark)}/_checkpoints"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
+
+
+def shared_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    This cuts the lineage, survives lost executors, and tells the planner the table's
+    real size, so that it broadcasts the table only where it is small.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
