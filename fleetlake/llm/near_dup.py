@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.words import Words, batch_words, mix, owners, stretch_hashes, window_starts
+from fleetlake.llm.words import Words, batch_words, mix, owners, parts, stretch_hashes, window_starts
 from fleetlake.operators.components import connected_components
 from fleetlake.session import shared_table
 
@@ -54,7 +54,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole[p] for whole in batches for p in parts(whole["text"])):
         sets = shingle_sets(batch_words(batch["text"], lower=True))
         full = np.array([signature(s) if len(s) else np.zeros(HASHES, np.uint32) for s in sets],
                         np.uint32).reshape(-1, HASHES)

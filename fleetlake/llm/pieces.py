@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlake.llm.words import mix, powers, stretch_hashes
+from fleetlake.llm.words import mix, parts, powers, stretch_hashes
 
 SPACE = "▁"
 #: Stretches that no piece crosses: spaces lead the text after them, and a line end stands alone.
@@ -22,6 +22,8 @@ CHUNKS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 UNKNOWN_SCORE = -100.0
 CELLS = 1 << 18
 LEADING_BITS = 20
+#: Text encoded at a time; repeated words are searched once.
+PART_BYTES = 8 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -178,7 +180,8 @@ def encode_pieces(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return coder.encode(texts.to_pylist())
+        found = [coder.encode(texts[p].to_pylist()) for p in parts(texts, PART_BYTES)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return encode(text)
 

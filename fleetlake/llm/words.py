@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 CHUNK_BYTES = 1 << 20
+PART_BYTES = 2 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -46,6 +48,16 @@ def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def parts(texts: pa.Array | pa.ChunkedArray, most: int = PART_BYTES) -> Iterator[slice]:
+    """Ranges of rows with about ``most`` bytes of text each, to bound what is held at a time."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at, before = 0, 0
+    while at < len(ends):
+        upto = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield slice(at, upto)
+        at, before = upto, int(ends[upto - 1])
+
+
 class Words(NamedTuple):
     """The words of a batch of texts, in order: hashes, byte offsets and words per text."""
 
