@@ -175,7 +175,8 @@ def near_duplicates(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_i
     distinct = (sets.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")))
     firsts = (sets.join(distinct.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id")
               .dropDuplicates(["doc_id", "set_a", "set_b"]))
-    packed = (_packs(firsts).join(slim, "doc_id")
+    # Packed documents grow with the table, so the texts meet them in a shuffle at every size.
+    packed = (_packs(firsts).join(slim.hint("merge"), "doc_id")
               .join(features.select("doc_id", "signature"), "doc_id"))
     links = packed.groupBy("pack").applyInArrow(_links, "a bigint, b bigint")
     same = sets.join(distinct, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
