@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Sequence
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -14,16 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlake.llm.words import mix, parts, powers, stretch_hashes
+from fleetlake.llm.words import BYTE_HASHES, mix, parts, powers, stretch_hashes, text_bytes
 
 SPACE = "▁"
-#: Stretches that no piece crosses: spaces lead the text after them, and a line end stands alone.
-CHUNKS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 UNKNOWN_SCORE = -100.0
 CELLS = 1 << 18
 LEADING_BITS = 20
 #: Text encoded at a time; repeated words are searched once.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
+DECODED_ROWS = 1000
 
 
 class Vocabulary(NamedTuple):
@@ -81,15 +77,30 @@ class PieceCoder:
             raw[i] = bytes([value])
         self.raw = pa.array(raw, pa.binary())
 
-    def encode(self, texts: Sequence[str | None]) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of ids; NULL for NULL and an empty list for an empty text."""
-        chunks = [CHUNKS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        every = pa.array(list(chain.from_iterable(chunks)), pa.string()).dictionary_encode()
-        lists = self._encode_chunks(every.dictionary.to_pylist()).take(every.indices)
-        ends = np.cumsum([0, *map(len, chunks)])
-        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])[ends]
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), lists.flatten(),
-                                        mask=pa.array([t is None for t in texts], pa.bool_()))
+        plain = pc.replace_substring(texts, SPACE, " ")
+        data, bounds = text_bytes(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", plain, "")))
+        data = data[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+        # A stretch that no piece crosses starts with its spaces; a line end stands alone.
+        line, space = data == ord("\n"), data == ord(" ")
+        first = line | space
+        first[1:] &= line[1:] | ~space[:-1]
+        first[1:] |= line[:-1]
+        first[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(first)
+        ends = np.append(starts[1:], len(data)) if len(starts) else starts
+        every = pa.array(stretch_hashes(BYTE_HASHES[data], starts, ends)).dictionary_encode()
+        places = np.empty(len(every.dictionary), np.int64)
+        places[every.indices.to_numpy()] = np.arange(len(starts))
+        raw = data.tobytes()
+        distinct = [raw[a:b].decode().replace(" ", SPACE)
+                    for a, b in zip(starts[places].tolist(), ends[places].tolist(), strict=True)]
+        lists = self._encode_chunks(distinct).take(every.indices)
+        sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+        offsets = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)]
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), lists.flatten(), mask=texts.is_null())
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The texts that lists of ids stand for."""
@@ -99,8 +110,11 @@ class PieceCoder:
             pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))]).astype(np.int32))
         lists = pa.ListArray.from_arrays(offsets, self.raw.take(ids.flatten()), mask=ids.is_null())
         joined = pc.binary_join(lists, b"")
-        return pa.array([None if t is None else t[1:].decode("utf-8", "replace") for t in joined.to_pylist()],
-                        pa.string())
+        try:
+            return pc.utf8_slice_codeunits(joined.cast(pa.string()), 1)
+        except pa.ArrowInvalid:  # lists that no text has may spell broken characters
+            return pa.array([None if t is None else t[1:].decode("utf-8", "replace") for t in joined.to_pylist()],
+                            pa.string())
 
     def _encode_chunks(self, chunks: list[str]) -> pa.Array:
         """Best pieces of each distinct stretch; stretches of one length are searched together."""
@@ -180,7 +194,7 @@ def encode_pieces(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [coder.encode(texts[p].to_pylist()) for p in parts(texts, PART_BYTES)]
+        found = [coder.encode(texts[p]) for p in parts(texts, PART_BYTES)]
         return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return encode(text)
@@ -192,6 +206,7 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return coder.decode(lists)
+        found = [coder.decode(lists[at:at + DECODED_ROWS]) for at in range(0, len(lists), DECODED_ROWS)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.string())
 
     return decode(ids)

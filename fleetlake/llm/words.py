@@ -25,9 +25,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-_LOWER_BYTE = _BYTE.copy()
-_LOWER_BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
+BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+_LOWER_BYTE = BYTE_HASHES.copy()
+_LOWER_BYTE[ord("A"):ord("Z") + 1] = BYTE_HASHES[ord("a"):ord("z") + 1]
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,31 +59,35 @@ def parts(texts: pa.Array | pa.ChunkedArray, most: int = PART_BYTES) -> Iterator
 
 
 class Words(NamedTuple):
-    """The words of a batch of texts, in order: hashes, byte offsets and words per text."""
+    """The words of a batch of texts, in order: their hashes, and how many each text has."""
 
     hashes: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
     counts: np.ndarray
-    data: np.ndarray
 
 
-def batch_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """Split on ASCII white space, with A-Z lower-cased if asked; NULL texts have no words."""
+def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of a batch and where each text starts and ends there; NULL is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
-    data = np.frombuffer(buffer, np.uint8) if buffer else np.zeros(0, np.uint8)
-    table, parts, at = _LOWER_BYTE if lower else _BYTE, [], 0
+    return np.frombuffer(buffer, np.uint8) if buffer else np.zeros(0, np.uint8), bounds
+
+
+def batch_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
+    """Split on ASCII white space, with A-Z lower-cased if asked; NULL texts have no words."""
+    data, bounds = text_bytes(texts)
+    table, found, at = _LOWER_BYTE if lower else BYTE_HASHES, [], 0
     while at < len(texts):
         upto = max(at + 1, int(np.searchsorted(bounds, bounds[at] + CHUNK_BYTES, "right")) - 1)
-        parts.append(_split(data, bounds[at:upto + 1], table))
+        found.append(_split(data, bounds[at:upto + 1], table))
         at = upto
-    if not parts:
-        return Words(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3, data)
-    return Words(*map(np.concatenate, zip(*parts, strict=True)), data)
+    if not found:
+        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    return Words(*map(np.concatenate, zip(*found, strict=True)))
 
 
 def _split(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -97,7 +101,7 @@ def _split(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tuple[np.
     starts[cut] = ends[cut] = True
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
     counts = np.diff(np.searchsorted(starts, bounds - first))
-    return stretch_hashes(table[part], starts, ends), starts + first, ends + first, counts
+    return stretch_hashes(table[part], starts, ends), counts
 
 
 def window_starts(counts: np.ndarray, n: int) -> np.ndarray:
