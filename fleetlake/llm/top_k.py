@@ -106,14 +106,15 @@ def top_inner_products(points: DataFrame, is_query: Column, k: int, *, vec_id: s
 
     def own_shard(rows: pa.Table) -> pa.Table:
         queries = rows.filter(rows["asks"])
-        every, asked = _matrix(rows["vector"], len(rows)), _matrix(queries["vector"], len(queries))
         floors = np.full(len(queries), -np.inf)
         if len(queries):
-            found = KdTree(every).search(asked, queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy(), k, floors)
+            found = KdTree(_matrix(rows["vector"], len(rows))).search(
+                _matrix(queries["vector"], len(queries)), queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy(),
+                k, floors)
             floors = np.array([min(f)[0] if len(f) == k else -np.inf for f in found])
         return queries.select(["vec_id", "vector", "length"]).append_column("floor", pa.array(floors, pa.float64()))
 
-    def all_shards(key: tuple, rows: pa.Table, queries: pa.Table) -> pa.Table:
+    def all_shards(rows: pa.Table, queries: pa.Table) -> pa.Table:
         out: list[tuple[int, int, int]] = []
         if len(rows) and len(queries):
             ids, tree = rows["vec_id"].to_numpy(), KdTree(_matrix(rows["vector"], len(rows)))
