@@ -19,6 +19,9 @@ FENCE = 3.0
 SLACK = {"symbols_per_word": 0.1, "repeated_line_share": 0.3, "mean_word_length": 2.0}
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *SLACK)
+
+
 def _shifted_pairs(hashes: Column, by: int) -> Column:
     """Hashes of elements ``by`` places apart, in order."""
     n = F.greatest(F.size(hashes) - by, F.lit(0))
@@ -73,12 +76,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     for by in (1, 2, 4):
         hashed = hashed.withColumn("_h", _shifted_pairs(F.col("_h"), by))
     repeats = F.when(F.size(F.array_distinct("_h")) < F.size("_h"), _covered_by_repeats(F.col("_h"))).otherwise(0)
-    return (hashed.withColumn("n_repeat_words", repeats.cast("long"))
-            .withColumns({
-                "symbols_per_word": F.try_divide("n_symbols", "n_words"),
-                "repeated_line_share": F.try_divide("n_dup_lines", "n_lines"),
-                "mean_word_length": F.try_divide("word_chars", "n_words")})
-            .drop("_words", "_lines", "_h", "n_lines"))
+    measured = hashed.withColumn("n_repeat_words", repeats.cast("long")).withColumns({
+        "symbols_per_word": F.try_divide("n_symbols", "n_words"),
+        "repeated_line_share": F.try_divide("n_dup_lines", "n_lines"),
+        "mean_word_length": F.try_divide("word_chars", "n_words")})
+    # As generated columns the measures are worked out once; a later filter on plain ones would
+    # be pushed below them and repeat their expressions for every use.
+    return measured.select(*[c for c in docs.columns if c not in MEASURES],
+                           F.inline(F.array(F.struct(*MEASURES))))
 
 
 def adaptive_limits(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
