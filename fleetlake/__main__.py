@@ -2,12 +2,15 @@
 
 JOB is the name of a job function in ``fleetlake.plans`` (for example
 ``route_profitability`` or ``silver_trips``). The result is shown, or written as
-Parquet to ``--output``, which must be a new path.
+Parquet to ``--output``, which must be a new path. ``--set NAME=VALUE`` gives a job one of its
+further parameters, such as ``k``, ``as_of`` or ``max_rejects``. A load in which a table failed
+ends with exit code 1.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import inspect
 
@@ -30,6 +33,20 @@ def jobs() -> dict:
     return found
 
 
+def parameter(job, text: str) -> tuple[str, object]:
+    """NAME=VALUE as the job's parameter takes it: dates as 2024-12-31, numbers, else text."""
+    name, _, value = text.partition("=")
+    known = inspect.signature(job).parameters
+    if name not in list(known)[2:]:
+        raise SystemExit(f"{job.__name__} has no parameter {name!r}; it takes {', '.join(list(known)[2:]) or 'none'}")
+    for read in (int, float, dt.date.fromisoformat):
+        try:
+            return name, read(value)
+        except ValueError:
+            continue
+    return name, value
+
+
 def main(argv=None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="fleetlake", description=__doc__.splitlines()[0])
@@ -38,13 +55,18 @@ def main(argv=None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it; "
                                          "the path must not exist yet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="parameters",
+                        help="a further parameter of the job")
     args = parser.parse_args(argv)
+    given = dict(parameter(available[args.job], p) for p in args.parameters)
     spark = SparkSession.builder.appName(f"fleetlake-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.folder)
+    result = available[args.job](spark, args.folder, **given)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
+    if args.job.startswith("load_") and not result.where("status = 'failed'").isEmpty():
+        raise SystemExit(1)
 
 
 if __name__ == "__main__":

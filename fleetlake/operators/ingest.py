@@ -1,18 +1,18 @@
 """Bronze loads: declared schemas, full refresh, rejects, quarantine and audits.
 
-A table load is two passes and never replaces a good table with a bad one:
+A table load writes once and never replaces a good table with a bad one:
 
 1. The extract is read under its declared schema. Each row gets its reject
-   reasons (text wider than declared, or a value its type cannot hold), and the
-   rows are written once to a staging folder, split by a ``row_status`` of accepted or rejected.
-   An ``Observation`` on that write counts rows read and rejected without a
-   second scan.
-2. If the rejects are within ``max_rejects``, the accepted rows replace the
-   bronze table (large tables laid out by month); otherwise the previous copy
-   stays. Rejected rows always go to the quarantine table with their reasons.
-
-Every target is overwritten whole, so a rerun, or a restart after a stop at
-any point, leaves the same tables as one clean run.
+   reasons (text wider than declared, or a value its type cannot hold), and all
+   rows are written to a new version of the table, split by a ``row_status`` of
+   accepted or rejected. An ``Observation`` on that write counts rows read and
+   rejected without a second scan.
+2. If the rejects are within ``max_rejects``, the version's accepted rows are
+   published as the bronze table; otherwise the previous version stays. Rejected
+   rows always go to the quarantine table with their reasons.
+
+A rerun, or a restart after a stop at any point, leaves the same tables as one
+clean run.
 """
 
 from __future__ import annotations
@@ -20,17 +20,23 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions.numeric import month_start
+from fleetlake.sources.delimited import CORRUPT, read_delimited, read_delimited_text, split_delimited
 from fleetlake.sources.extracts import MONTH_PARTITION
+from fleetlake.sources.versions import publish, read_published, read_version, write_version
 from fleetlake.specs import ANALYTICS_TABLES, REFERENCE_TABLES, SPECS, TRANSACTION_TABLES, TableSpec
 
 REASONS = "_reasons"
-ROW_STATUS = "row_status"  # staging layout: 'accepted' or 'rejected'
+ROW_STATUS = "row_status"  # file layout: 'accepted' or 'rejected'
+
+# What a failed read or write raises, on the machine that plans the job or on an executor.
+LOAD_ERRORS = (PySparkException, Py4JError, OSError)
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("table_group", T.StringType()),
@@ -38,6 +44,8 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("rows_rejected", T.LongType()), T.StructField("status", T.StringType()),
 ])
 
+ERROR_FIELD = T.StructField("error", T.StringType())
+
 REJECT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("row_key", T.StringType()),
     T.StructField("column_name", T.StringType()), T.StructField("reason", T.StringType()),
@@ -121,45 +129,54 @@ def _layout(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, list[str]]:
 
 
 def full_refresh(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table's contents whole."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    """Replace a table's contents whole; the old ones stay until the new ones are complete."""
+    version = write_version(df, target, partition_by)
+    publish(df.sparkSession, target, version, df.schema, [c for c in df.columns if c not in partition_by])
 
 
-def load_audit(df: DataFrame, target: str, name: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace a table and return the rows written, counted during the write itself."""
-    obs = Observation(f"written_{name}")
-    full_refresh(df.observe(obs, F.count(F.lit(1)).alias("rows")), target, partition_by)
-    return int(obs.get["rows"])
+def text_rows(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Rows of a delimited text extract, typed, with their reject reasons.
+
+    Besides values that are too wide, a value that its type cannot hold and a line with the
+    wrong number of fields are rejected.
+    """
+    text = read_delimited_text(spark, path, spec)
+    raw = {c.name: F.col(f"_raw_{c.name}") for c in spec.columns}
+    text = text.select(*[F.col(n).alias(f"_raw_{n}") for n in raw], CORRUPT)
+    typed = text.select("*", *[(raw[c.name] if isinstance(c.dtype, T.StringType) else raw[c.name].try_cast(c.dtype))
+                               .alias(c.name) for c in spec.columns])
+    line = F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("field_count").alias("reason"),
+                    F.col(CORRUPT).alias("bad_value"))
+    reasons = F.when(F.col(CORRUPT).isNotNull(), F.array(line)).otherwise(reject_details(spec, raw))
+    return typed.select(*spec.names, reasons.alias(REASONS))
 
 
 def load_table(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str,
-               max_rejects: int = 0, checked: DataFrame | None = None) -> LoadResult:
-    """Stage, validate and publish one bronze table; see the module notes."""
-    staging = f"{root}/staging/bronze/{spec.name}"
+               max_rejects: int = 0) -> LoadResult:
+    """Write, validate and publish one bronze table; see the module notes.
+
+    ``df`` may bring its own reject reasons, as rows of text extracts do.
+    """
     target = f"{root}/bronze/{spec.name}"
-    quarantine = f"{root}/quarantine/{spec.name}"
     try:
-        rows = checked if checked is not None else with_reasons(df, spec)
-        obs = Observation(f"bronze_{spec.name}")
+        rows = df if REASONS in df.columns else with_reasons(df, spec)
         status = F.when(F.size(REASONS) == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
-        staged = rows.withColumn(ROW_STATUS, status).observe(
-            obs, F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(F.size(REASONS) > 0).alias("rows_rejected"))
-        full_refresh(staged, staging, [ROW_STATUS])
-        metrics = obs.get
-        read, rejected = int(metrics["rows_read"]), int(metrics["rows_rejected"])
-        stage = spark.read.parquet(staging)
-        full_refresh(quarantine_rows(stage.where(F.col(ROW_STATUS) == "rejected"), spec), quarantine)
+        rows, parts = _layout(rows.withColumn(ROW_STATUS, status), spec)
+        obs = Observation(f"bronze_{spec.name}")
+        counted = rows.observe(obs, F.count(F.lit(1)).alias("rows_read"),
+                               F.count_if(F.size(REASONS) > 0).alias("rows_rejected"))
+        version = write_version(counted, target, [ROW_STATUS, *parts])
+        written = read_version(spark, target, version, rows.schema)
+        # Spark skips the observation of a plan that it finds empty.
+        read, rejected = (0, 0) if written.isEmpty() else (int(obs.get["rows_read"]), int(obs.get["rows_rejected"]))
+        full_refresh(quarantine_rows(written.where(F.col(ROW_STATUS) == "rejected"), spec),
+                     f"{root}/quarantine/{spec.name}")
         if rejected > max_rejects:
             return LoadResult(spec.name, spec.group, read, 0, rejected, "failed",
                               f"{rejected} rejected rows exceed max_rejects={max_rejects}")
-        good, parts = _layout(stage.where(F.col(ROW_STATUS) == "accepted").select(*spec.names), spec)
-        loaded = load_audit(good, target, spec.name, parts)
-        return LoadResult(spec.name, spec.group, read, loaded, rejected, "loaded")
-    except (PySparkException, OSError) as exc:
+        publish(spark, target, version, rows.schema, spec.names, f"{ROW_STATUS} = 'accepted'")
+        return LoadResult(spec.name, spec.group, read, read - rejected, rejected, "loaded")
+    except LOAD_ERRORS as exc:
         return LoadResult(spec.name, spec.group, 0, 0, 0, "failed", str(exc))
 
 
@@ -170,7 +187,7 @@ def load_group(spark: SparkSession, read: Callable[[TableSpec], DataFrame],
     for spec in specs:
         try:
             df = read(spec)
-        except (PySparkException, OSError) as exc:
+        except LOAD_ERRORS as exc:
             results.append(LoadResult(spec.name, spec.group, 0, 0, 0, "failed", str(exc)))
             continue
         results.append(load_table(spark, df, spec, root, max_rejects))
@@ -183,9 +200,12 @@ def audit_frame(spark: SparkSession, results: Sequence[LoadResult]) -> DataFrame
 
 
 def write_audit(spark: SparkSession, results: Sequence[LoadResult], root: str) -> DataFrame:
-    audit = audit_frame(spark, results)
-    full_refresh(audit, f"{root}/audit/bronze_load")
-    return audit
+    """Store each group's audit under its name, with the error text of failed tables."""
+    for group in dict.fromkeys(r.table_group for r in results):
+        own = [(*r.row(), r.error) for r in results if r.table_group == group]
+        full_refresh(spark.createDataFrame(own, T.StructType(AUDIT_SCHEMA.fields + [ERROR_FIELD])),
+                     f"{root}/audit/{group}_load")
+    return audit_frame(spark, results)
 
 
 def finish(spark: SparkSession, results: Sequence[LoadResult], root: str,
@@ -232,9 +252,8 @@ def load_text_extract(spark: SparkSession, path: str, spec: TableSpec, root: str
     The text is typed once and staged, so the rejects and the accepted rows come
     from one parse of the file.
     """
-    from fleetlake.sources.delimited import read_delimited, split_delimited
     staging = f"{root}/staging/text/{spec.name}"
     full_refresh(read_delimited(spark, path, spec), staging)
-    good, bad = split_delimited(spark.read.parquet(staging), spec)
+    good, bad = split_delimited(read_published(spark, staging), spec)
     full_refresh(bad, f"{root}/quarantine/{spec.name}_text")
     return good

@@ -3,8 +3,7 @@
 A left join keeps rows whose key is NULL, and a hash shuffle sends all of them
 to the same partition. ``spread_nulls`` replaces a NULL key by a value no real
 key has, derived from the row's own id, so those rows spread evenly and still
-match nothing. ``bounded_broadcast`` broadcasts a side only after counting
-that it is within a row bound; past it the planner's own choice stands.
+match nothing.
 """
 
 from __future__ import annotations
@@ -12,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup table (lanes, facilities) is broadcast to every task.
-LOOKUP_BROADCAST_ROWS = 1_000_000
-
 # Prefix of a spread NULL key. Real keys are printable text and never start with it.
 NULL_KEY_PREFIX = "\u0000null:"
 
@@ -34,9 +30,3 @@ def left_join_spread(left: DataFrame, right: DataFrame, left_key: str, right_key
     joined = lk.join(right.withColumnRenamed(right_key, "_rk"),
                      (F.col(spread) == F.col("_rk")) & F.col(left_key).isNotNull(), "left")
     return joined.drop("_rk", spread)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast df when it holds at most max_rows rows; otherwise leave it to the planner."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

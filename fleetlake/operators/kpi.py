@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions.numeric import month_start, ratio
-from fleetlake.operators.joins import LOOKUP_BROADCAST_ROWS, bounded_broadcast, left_join_spread
+from fleetlake.operators.joins import left_join_spread
 from fleetlake.operators.sequence import with_previous, with_previous_max
 from fleetlake.operators.model import (
     attribute_load_money, completed, damage, deliveries_by_trip, fuel_by_trip,
@@ -113,8 +113,7 @@ def seasonal_patterns(loads: DataFrame, routes: DataFrame) -> DataFrame:
     per_route = (l.groupBy("month", "route_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("rev"),
                       F.count("revenue").alias("n_rev")))
-    r = bounded_broadcast(routes.select("route_id", F.col("typical_distance_miles").alias("dist")),
-                          LOOKUP_BROADCAST_ROWS)
+    r = routes.select("route_id", F.col("typical_distance_miles").alias("dist"))
     j = per_route.join(r, "route_id", "left")
     known = F.col("dist").isNotNull() & (F.col("n_rev") > 0)
     monthly = (j.groupBy("month")
@@ -217,7 +216,8 @@ def lateness_minutes(scheduled: str, actual: str) -> Column:
 
 def facility_delays(events: DataFrame) -> DataFrame:
     """Per facility: events, mean and maximum detention, and mean lateness floored at zero."""
-    late = F.greatest(lateness_minutes("scheduled_datetime", "actual_datetime"), F.lit(0.0))
+    minutes = lateness_minutes("scheduled_datetime", "actual_datetime")
+    late = F.when(minutes.isNotNull(), F.greatest(minutes, F.lit(0.0)))
     return (events.where(F.col("facility_id").isNotNull()).groupBy("facility_id")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.avg("detention_minutes").alias("avg_detention_minutes"),
@@ -376,8 +376,8 @@ def flag_double_swipes(fuel: DataFrame) -> DataFrame:
         & F.col("purchase_date").isNotNull()
     candidates = with_previous(fuel.where(keyed), list(SWIPE_KEY), "purchase_date",
                                "fuel_purchase_id", ["purchase_date"], unit="day")
-    within = F.timestamp_diff("SECOND", F.col("prev_purchase_date"), F.col("purchase_date")) \
-        <= DOUBLE_SWIPE_SECONDS
+    within = F.col("purchase_date") <= F.timestamp_add(
+        "SECOND", F.lit(DOUBLE_SWIPE_SECONDS), F.col("prev_purchase_date"))
     flagged = candidates.select(*fuel.columns, F.coalesce(within, F.lit(False)).alias("_swipe"))
     others = fuel.where(~F.coalesce(keyed, F.lit(False))).withColumn("_swipe", F.lit(False))
     return flagged.unionByName(others)

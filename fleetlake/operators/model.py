@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,16 +64,18 @@ def attribute_load_money(trips: DataFrame, loads: DataFrame) -> DataFrame:
     """Trips with their load's customer, route and money.
 
     The money goes to the load's trip with the smallest trip_id; its other
-    trips carry 0, and a trip without a matching load has NULL money. The join
-    and the window share one partitioning on the load key, and trips with no
-    load spread over many partitions instead of one.
+    trips carry 0, and a trip without a matching load has NULL money. Trips with
+    no load spread over many partitions instead of one.
     """
     spread = spread_nulls(F.col("load_id"), F.col("trip_id"))
     t = trips.withColumn("_lk", spread)
     l = loads.select(F.col("load_id").alias("_lid"), "customer_id", "route_id",
                      *[F.col(c).alias(f"_load_{c}") for c in LOAD_MONEY])
+    firsts = (trips.where(F.col("load_id").isNotNull()).groupBy(F.col("load_id").alias("_first_of"))
+              .agg(F.min("trip_id").alias("_first_trip")))
+    l = l.join(firsts, F.col("_lid") == F.col("_first_of"))
     joined = t.join(l, (F.col("_lk") == F.col("_lid")) & F.col("load_id").isNotNull(), "left")
-    first = F.col("trip_id") == F.min("trip_id").over(Window.partitionBy("_lk"))
+    first = F.col("trip_id") == F.col("_first_trip")
     matched = F.col("_lid").isNotNull()
     money = [F.when(~matched, F.lit(None).cast(joined.schema[f"_load_{c}"].dataType))
              .when(first, F.col(f"_load_{c}"))
@@ -173,7 +175,8 @@ def _mpg_parts(miles: str, gallons: str) -> tuple[Column, Column]:
 
 def driver_monthly_metrics(trips: DataFrame, loads: DataFrame, events: DataFrame) -> DataFrame:
     """Per driver and dispatch month of completed trips: volume, money, fuel, on-time, idle."""
-    t = completed(attribute_load_money(trips, loads)).where(F.col("driver_id").isNotNull())
+    t = completed(attribute_load_money(trips, loads)).where(
+        F.col("driver_id").isNotNull() & F.col("dispatch_date").isNotNull())
     t = t.join(deliveries_by_trip(events), "trip_id", "left")
     mpg_miles, mpg_gallons = _mpg_parts("actual_distance_miles", "fuel_gallons_used")
     zero = F.lit(0)
@@ -192,7 +195,8 @@ def driver_monthly_metrics(trips: DataFrame, loads: DataFrame, events: DataFrame
 
 def truck_utilization_metrics(trips: DataFrame, loads: DataFrame, maintenance: DataFrame) -> DataFrame:
     """Per truck and month with a completed trip or a maintenance record; both sides kept."""
-    t = completed(attribute_load_money(trips, loads)).where(F.col("truck_id").isNotNull())
+    t = completed(attribute_load_money(trips, loads)).where(
+        F.col("truck_id").isNotNull() & F.col("dispatch_date").isNotNull())
     mpg_miles, mpg_gallons = _mpg_parts("actual_distance_miles", "fuel_gallons_used")
     trip_side = (t.groupBy("truck_id", month_start("dispatch_date").alias("month"))
                  .agg(F.count(F.lit(1)).alias("trips_completed"),
@@ -200,7 +204,7 @@ def truck_utilization_metrics(trips: DataFrame, loads: DataFrame, maintenance: D
                       F.sum("revenue").alias("total_revenue"),
                       F.round(F.try_divide(mpg_miles.cast("double"), mpg_gallons), 3).alias("average_mpg"),
                       F.sum("actual_duration_hours").alias("hours")))
-    m = maintenance.where(F.col("truck_id").isNotNull())
+    m = maintenance.where(F.col("truck_id").isNotNull() & F.col("maintenance_date").isNotNull())
     maint_side = (m.groupBy("truck_id", month_start("maintenance_date").alias("month"))
                   .agg(F.count(F.lit(1)).alias("maintenance_events"),
                        F.sum("total_cost").alias("maintenance_cost"),

@@ -219,7 +219,8 @@ FROM i FULL JOIN t ON i.driver_id = t.driver_id
 FACILITY_DELAYS_SQL = with_cleansed(["delivery_events"], """
 SELECT facility_id, count(*)::BIGINT AS events, avg(detention_minutes)::DOUBLE AS avg_detention_minutes,
   max(detention_minutes)::INTEGER AS max_detention_minutes,
-  avg(greatest(epoch_us(actual_datetime) - epoch_us(scheduled_datetime), 0) / 60000000.0) AS avg_lateness_minutes
+  avg(CASE WHEN actual_datetime IS NOT NULL AND scheduled_datetime IS NOT NULL
+      THEN greatest(epoch_us(actual_datetime) - epoch_us(scheduled_datetime), 0) / 60000000.0 END) AS avg_lateness_minutes
 FROM s_delivery_events WHERE facility_id IS NOT NULL GROUP BY facility_id
 """)
 

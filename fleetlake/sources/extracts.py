@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.sources.versions import read_published
 from fleetlake.specs import SPECS, TableSpec
 
 # Column added to large tables to lay their files out by month; dropped on read.
@@ -32,6 +33,12 @@ def read_extracts(spark: SparkSession, data_dir: str,
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by a job, without its month layout column."""
+    """A table written by a job, without its month layout column.
+
+    Tables replaced whole are read as last published, others as their files lie there.
+    """
+    published = read_published(spark, path)
+    if published is not None:
+        return published
     df = spark.read.parquet(path)
     return df.drop(MONTH_PARTITION) if MONTH_PARTITION in df.columns else df

@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.numeric import ratio
 from fleetlake.operators.cleanse import clean_columns, width_ok
-from fleetlake.session import checkpoint_dir
-from fleetlake.sources.extracts import MONTH_PARTITION
 from fleetlake.specs import SPECS
-from fleetlake.streaming.sources import read_or_empty
 
 SPEC = SPECS["delivery_events"]
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -66,31 +63,32 @@ def finish_hourly(df: DataFrame) -> DataFrame:
 
 
 def maintain_hourly(raw: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Keep the hourly table current by merging each batch's changed windows into it.
+    """Keep the hourly table current: each batch adds the windows it changed, with their full counts.
 
     Late events reopen old windows, so the aggregate keeps every window in its
-    state (no watermark) and runs in update mode: a micro-batch carries only the
-    windows it changed, with their full counts. Those replace their old rows in
-    the months they fall in, by dynamic partition overwrite, so a batch's work
-    grows with what changed, and replaying a batch after a restart rewrites the
-    same rows.
+    state (no watermark) and runs in update mode. A batch writes a folder of its
+    own and nothing else, so its work grows with what changed, and replaying it
+    after a stop rewrites just that folder. ``hourly_table`` reads the result.
     """
-    spark = raw.sparkSession
-    use_rocksdb_state(spark)
-    checkpoint_dir(spark)
-    key = ["facility_id", "window_start"]
+    use_rocksdb_state(raw.sparkSession)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = finish_hourly(batch).withColumn(MONTH_PARTITION, F.trunc(
-            F.col("window_start").cast("date"), "month"))
-        touched = changed.select(MONTH_PARTITION).distinct()
-        existing = read_or_empty(spark, target, changed).join(touched, MONTH_PARTITION, "left_semi")
-        kept = existing.join(changed.select(*key), key, "left_anti")
-        merged = kept.unionByName(changed).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH_PARTITION).parquet(target))
+        finish_hourly(batch).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     w = (hourly_on_time(raw).writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
+
+
+def hourly_table(spark: SparkSession, target: str) -> DataFrame:
+    """One row per facility and window, as the last batch that changed it left it."""
+    columns = ["deliveries", "flagged", "on_time", "on_time_rate"]
+    changes = spark.read.schema(HOURLY).parquet(target)
+    return (changes.groupBy("facility_id", "window_start")
+            .agg(F.max_by(F.struct(*columns), "batch").alias("last"))
+            .select("facility_id", "window_start", *[f"last.{c}" for c in columns]))
+
+
+HOURLY = ("facility_id string, window_start timestamp_ntz, deliveries bigint, flagged bigint, on_time bigint, "
+          "on_time_rate double, batch bigint")

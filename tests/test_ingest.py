@@ -119,8 +119,12 @@ def test_large_tables_are_laid_out_by_month(spark, data_dir, tmp_path):
     import os
     root = str(tmp_path / "lake")
     bronze.load_transaction_group(spark, data_dir, 10 ** 9, root)
-    months = [d for d in os.listdir(f"{root}/bronze/delivery_events") if d.startswith("part_month=")]
+    (version,) = os.listdir(f"{root}/bronze/delivery_events/versions")
+    accepted = f"{root}/bronze/delivery_events/versions/{version}/row_status=accepted"
+    months = [d for d in os.listdir(accepted) if d.startswith("part_month=")]
     assert len(months) >= 12
+    files = [f for d in months for f in os.listdir(f"{accepted}/{d}") if f.endswith(".parquet")]
+    assert len(files) < 2 * len(months)  # the rows of a month are gathered before the write
 
 
 def test_header_only_file_and_text_at_its_width(spark, tmp_path):

@@ -36,4 +36,4 @@ def test_command_line_lists_jobs_that_need_only_a_folder():
     from fleetlake.__main__ import jobs
     found = jobs()
     assert {"route_profitability", "silver_trips", "fact_trips", "stream_fuel_dedup"} <= set(found)
-    assert "load_bronze_layer" not in found
+    assert "load_bronze_layer" in found and "load_analytics_group" not in found
