@@ -88,8 +88,8 @@ def text_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def encoded(docs: DataFrame) -> DataFrame:
     """Add ``piece_ids`` and ``spells_text``."""
     vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    found = docs.withColumn("piece_ids", pieces.encode_pieces(F.col("text"), vocabulary))
-    return found.withColumn("spells_text", pieces.decode_pieces(F.col("piece_ids"), vocabulary).eqNullSafe(F.col("text")))
+    coded = docs.withColumn("_coded", pieces.checked_pieces(F.col("text"), vocabulary))
+    return coded.withColumns({c: F.col("_coded")[c] for c in ("piece_ids", "spells_text")}).drop("_coded")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

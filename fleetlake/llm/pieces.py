@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fleetlake.llm.words import BYTE_HASHES, mix, parts, powers, stretch_hashes, text_bytes
 
 SPACE = "▁"
+#: The code of a mark that a text itself holds, past all code points; it is spelled in bytes.
+PLAIN_MARK = 0x110001
 UNKNOWN_SCORE = -100.0
 CELLS = 1 << 18
 LEADING_BITS = 20
@@ -79,8 +81,7 @@ class PieceCoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of ids; NULL for NULL and an empty list for an empty text."""
-        plain = pc.replace_substring(texts, SPACE, " ")
-        data, bounds = text_bytes(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", plain, "")))
+        data, bounds = text_bytes(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, "")))
         data = data[bounds[0]:bounds[-1]]
         bounds = bounds - bounds[0]
         # A stretch that no piece crosses starts with its spaces; a line end stands alone.
@@ -95,8 +96,7 @@ class PieceCoder:
         places = np.empty(len(every.dictionary), np.int64)
         places[every.indices.to_numpy()] = np.arange(len(starts))
         raw = data.tobytes()
-        distinct = [raw[a:b].decode().replace(" ", SPACE)
-                    for a, b in zip(starts[places].tolist(), ends[places].tolist(), strict=True)]
+        distinct = [raw[a:b].decode() for a, b in zip(starts[places].tolist(), ends[places].tolist(), strict=True)]
         lists = self._encode_chunks(distinct).take(every.indices)
         sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
         offsets = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)]
@@ -125,7 +125,7 @@ class PieceCoder:
             n = int(lengths[order[at]])
             upto = min(int(np.searchsorted(lengths[order], n, "right")), at + max(1, CELLS // n))
             rows = order[at:upto]
-            found.append(self._search(_codes("".join(chunks[i] for i in rows)).reshape(-1, n)))
+            found.append(self._search(_text_codes("".join(chunks[i] for i in rows)).reshape(-1, n)))
             at = upto
         if not found:
             return pa.array([], pa.list_(pa.int32()))
@@ -161,9 +161,8 @@ class PieceCoder:
         ids = piece[row, end]
         if (ids >= 0).all():
             return used.sum(axis=1), ids.astype(np.int32)
-        raw = [chr(c).encode("utf-8", "replace") for c in self._plain(codes[row[ids < 0], end[ids < 0] - 1])]
-        spelled = iter(raw)
-        lists = [[i] if i >= 0 else [self.byte_ids[b] for b in next(spelled)] for i in ids.tolist()]
+        spelled = iter(_characters(codes[row[ids < 0], end[ids < 0] - 1]))
+        lists = [[i] if i >= 0 else [self.byte_ids[b] for b in next(spelled).encode()] for i in ids.tolist()]
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
         return (np.bincount(row, weights=sizes, minlength=rows).astype(np.int64),
                 np.array([i for found in lists for i in found], np.int32))
@@ -178,16 +177,26 @@ class PieceCoder:
             place, known = np.where(hit, later, place), known | hit
         return place, known
 
-    @staticmethod
-    def _plain(codes: np.ndarray) -> list[int]:
-        return (codes - np.uint64(1)).tolist()
-
 
 def _codes(text: str) -> np.ndarray:
     """Code points plus one, so that none is zero."""
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
 
 
+def _text_codes(text: str) -> np.ndarray:
+    """Codes of a text as pieces spell it: a space is the mark, and a mark is in no piece."""
+    codes = _codes(text)
+    space, mark = codes == ord(" ") + 1, codes == ord(SPACE) + 1
+    codes[space], codes[mark] = ord(SPACE) + 1, PLAIN_MARK
+    return codes
+
+
+def _characters(codes: np.ndarray) -> list[str]:
+    """The characters of a text that these codes stand for."""
+    spelled = {PLAIN_MARK: SPACE, ord(SPACE) + 1: " "}
+    return [spelled.get(c) or chr(c - 1) for c in codes.tolist()]
+
+
 def encode_pieces(text: Column, vocabulary: Vocabulary) -> Column:
     """Ids of the best pieces of each text; NULL stays NULL and an empty text has none."""
     coder = PieceCoder(vocabulary)
@@ -200,8 +209,28 @@ def encode_pieces(text: Column, vocabulary: Vocabulary) -> Column:
     return encode(text)
 
 
+def checked_pieces(text: Column, vocabulary: Vocabulary) -> Column:
+    """``piece_ids`` of each text and whether they spell it again (``spells_text``; true for NULL).
+
+    Both are found in one pass over each part of a batch, so a task needs one Python process and
+    sends every text there once.
+    """
+    coder = PieceCoder(vocabulary)
+
+    def check(texts: pa.Array) -> pa.Array:
+        ids = coder.encode(texts)
+        same = pc.or_kleene(texts.is_null(), pc.equal(coder.decode(ids), texts))
+        return pa.StructArray.from_arrays([ids, same], ["piece_ids", "spells_text"])
+
+    @F.arrow_udf("piece_ids array<int>, spells_text boolean")
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([check(texts[p]) for p in parts(texts, PART_BYTES)] or [check(texts)])
+
+    return encode(text)
+
+
 def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text of each list of ids. A text that itself holds the space mark comes back with spaces."""
+    """The text of each list of ids."""
     coder = PieceCoder(vocabulary)
 
     @F.arrow_udf("string")
