@@ -1,7 +1,8 @@
 """Learned scores with Spark MLlib: late deliveries, preventable incidents, maintenance cost.
 
 Features are built with DataFrame expressions and joins (children aggregated
-or looked up by key first), and the estimators train on the executors. Each
+or looked up by key first) and written once, as training reads them many times.
+The estimators train on the executors. Each
 job saves its fitted pipeline so later runs can score without retraining.
 """
 
@@ -18,18 +19,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import left_join_spread
+from fleetlake.session import shared_table
 
 LATE_CUTOFF = dt.datetime(2024, 7, 1)
 PREVENTABLE_CUTOFF = dt.datetime(2024, 1, 1)
 
 
 def _categorical(cols: list[str]) -> tuple[list, list[str]]:
-    stages, outs = [], []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-        outs.append(f"{c}_ix")
-    enc = OneHotEncoder(inputCols=outs, outputCols=[f"{c}_oh" for c in cols], handleInvalid="keep")
-    return stages + [enc], [f"{c}_oh" for c in cols]
+    """One pass indexes all columns."""
+    places, flags = [f"{c}_ix" for c in cols], [f"{c}_oh" for c in cols]
+    return [StringIndexer(inputCols=cols, outputCols=places, handleInvalid="keep"),
+            OneHotEncoder(inputCols=places, outputCols=flags, handleInvalid="keep")], flags
 
 
 def _num(c: Column) -> Column:
@@ -84,7 +84,7 @@ def delivery_features(events: DataFrame, trips: DataFrame, loads: DataFrame, rou
 def late_delivery_scores(events: DataFrame, trips: DataFrame, loads: DataFrame, routes: DataFrame,
                          model_path: str, cutoff: dt.datetime = LATE_CUTOFF) -> DataFrame:
     """Train on flagged deliveries before the cutoff, save, and score those on or after it."""
-    feats = delivery_features(events, trips, loads, routes)
+    feats = shared_table(delivery_features(events, trips, loads, routes), "delivery-features")
     train = (feats.where((F.col("scheduled_datetime") < F.lit(cutoff)) & F.col("on_time_flag").isNotNull())
              .withColumn("label", (~F.col("on_time_flag")).cast("double")))
     model = _classifier(LATE_CATEGORICAL, LATE_NUMERIC).fit(train)
@@ -122,7 +122,7 @@ def incident_features(incidents: DataFrame, drivers: DataFrame, trips: DataFrame
 
 def preventable_incident_scores(incidents: DataFrame, drivers: DataFrame, trips: DataFrame,
                                 model_path: str, cutoff: dt.datetime = PREVENTABLE_CUTOFF) -> DataFrame:
-    feats = incident_features(incidents, drivers, trips)
+    feats = shared_table(incident_features(incidents, drivers, trips), "incident-features")
     train = (feats.where((F.col("incident_date") < F.lit(cutoff)) & F.col("preventable_flag").isNotNull())
              .withColumn("label", F.col("preventable_flag").cast("double")))
     model = _classifier(PREVENTABLE_CATEGORICAL, PREVENTABLE_NUMERIC).fit(train)
@@ -179,8 +179,8 @@ def maintenance_cost_forecast(maintenance: DataFrame, trucks: DataFrame, trips:
                               model_path: str) -> DataFrame:
     """Next quarter's maintenance cost per truck, learned from each truck's past quarters."""
     q = truck_quarters(maintenance, trucks, trips)
-    q = (q.withColumn("age_known", F.col("age").isNotNull().cast("double"))
-         .withColumn("age", F.coalesce("age", F.lit(0.0))))
+    q = shared_table(q.withColumn("age_known", F.col("age").isNotNull().cast("double"))
+                     .withColumn("age", F.coalesce("age", F.lit(0.0))), "truck-quarters")
     assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="next_cost", maxDepth=3, maxIter=30, seed=7)
     model = Pipeline(stages=[assembler, gbt]).fit(q.where(F.col("next_cost").isNotNull()))

@@ -1,11 +1,13 @@
-"""Learned scores: held-out area under the ROC curve on the larger data set."""
+"""Learned scores against held-out labels."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from fleetlake.operators import models
 from fleetlake.plans import learn
 from fleetlake.plans.silver import cleansed
 
@@ -46,3 +48,25 @@ def test_maintenance_forecast_covers_every_serviced_truck(spark, tmp_path):
               .where("truck_id is not null and maintenance_date is not null").select("truck_id").distinct())
     assert f.select("truck_id").distinct().count() == trucks.count() == f.count()
     assert f.where("forecast_cost < 0").count() == 0
+
+
+def test_maintenance_forecast_beats_the_trailing_average_on_a_held_out_quarter(spark, tmp_path):
+    """Made-up trucks: even ones cost 100 a quarter, odd ones 4000 in every second quarter."""
+    def cost(truck, quarter):
+        return 100.0 if truck % 2 == 0 else 4000.0 * ((quarter + truck // 2) % 2)
+
+    seen, trucks = 12, range(20)
+    records = [(f"T{t}", dt.datetime(2020 + q // 4, 3 * (q % 4) + 1, 5), cost(t, q), 1000 * q)
+               for t in trucks for q in range(seen)]
+    maintenance = spark.createDataFrame(
+        records, "truck_id string, maintenance_date timestamp, total_cost double, odometer_reading int")
+    fleet = spark.createDataFrame([(f"T{t}", 2018) for t in trucks], "truck_id string, model_year int")
+    trips = spark.createDataFrame(
+        [], "truck_id string, trip_status string, dispatch_date date, actual_distance_miles int")
+    rows = models.maintenance_cost_forecast(maintenance, fleet, trips, str(tmp_path / "model")).collect()
+    assert len(rows) == len(trucks)
+
+    def error(column):
+        return sum(abs(r[column] - cost(int(r["truck_id"][1:]), seen)) for r in rows) / len(rows)
+
+    assert error("forecast_cost") < 100 < error("trailing_year_avg_cost")
