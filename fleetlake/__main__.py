@@ -16,7 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ("explore", "checks", "bronze", "silver", "gold", "reports", "network", "learn", "streams")
+PLAN_MODULES = ("explore", "checks", "bronze", "silver", "gold", "reports", "network", "learn", "streams", "dispatch", "warehouse")
+# Jobs that report a status per table.
+LOAD_JOBS = ("load_reference_group", "load_transaction_group", "load_bronze_layer", "load_bronze_text_files",
+             "warehouse_refresh")
 
 
 def jobs() -> dict:
@@ -65,7 +68,7 @@ def main(argv=None) -> None:
         result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
-    if args.job.startswith("load_") and not result.where("status = 'failed'").isEmpty():
+    if args.job in LOAD_JOBS and not result.where("status = 'failed'").isEmpty():
         raise SystemExit(1)
 
 

@@ -20,3 +20,16 @@ def month_start(c: str | Column) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     c = F.col(c) if isinstance(c, str) else c
     return F.trunc(c.cast("date"), "month")
+
+
+def minutes_between(start: str | Column, end: str | Column) -> Column:
+    """end less start in minutes, fractions kept, as the clock shows them in any session time zone."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    passed = end - start
+
+    def part(unit: str, micros: int) -> Column:
+        return (F.extract(F.lit(unit), passed) * F.lit(micros).cast("bigint")).cast("bigint")
+
+    micros = (part("DAY", 86_400_000_000) + part("HOUR", 3_600_000_000) + part("MINUTE", 60_000_000)
+              + part("SECOND", 1_000_000))
+    return micros / F.lit(60_000_000.0)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -208,6 +209,12 @@ def write_audit(spark: SparkSession, results: Sequence[LoadResult], root: str) -
     return audit_frame(spark, results)
 
 
+def stored_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The last load of every table, with the error text of those that failed."""
+    groups = dict.fromkeys(s.group for s in (*REFERENCE_TABLES, *TRANSACTION_TABLES, *ANALYTICS_TABLES))
+    return reduce(DataFrame.unionByName, [read_published(spark, f"{root}/audit/{g}_load") for g in groups])
+
+
 def finish(spark: SparkSession, results: Sequence[LoadResult], root: str,
            raise_on_failure: bool) -> DataFrame:
     audit = write_audit(spark, results, root)

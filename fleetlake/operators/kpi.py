@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.functions.numeric import month_start, ratio
+from fleetlake.functions.numeric import minutes_between, month_start, ratio
 from fleetlake.operators.joins import left_join_spread
 from fleetlake.operators.sequence import with_previous, with_previous_max
 from fleetlake.operators.model import (
@@ -211,7 +211,7 @@ def safety_rates(incidents: DataFrame, trips: DataFrame) -> DataFrame:
 
 def lateness_minutes(scheduled: str, actual: str) -> Column:
     """actual less scheduled in minutes, fractions kept, on whole timestamps."""
-    return F.timestamp_diff("MICROSECOND", F.col(scheduled), F.col(actual)) / F.lit(60_000_000.0)
+    return minutes_between(scheduled, actual)
 
 
 def facility_delays(events: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ keyed on its columns.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake.functions.text import blank, rtrim_length, unclean
 
@@ -229,6 +230,43 @@ def run_suite(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             .orderBy(F.array_position(order, F.col("check"))))
 
 
+# Rules by column type ---------------------------------------------------------------------
+
+EARLIEST_DAY = dt.date(2000, 1, 1)
+
+
+def column_rules(schema: T.StructType, as_of: dt.date) -> list[Rule]:
+    """The checks that a column's name and type call for, named ``<column>.<check>``.
+
+    Ids and dates must be present, the first column unique, numbers not negative, other text
+    clean, and dates from 2000 to ``as_of``.
+    """
+    rules = [check_unique(f"{schema[0].name}.unique", UNIQUENESS, schema[0].name)]
+    for f in schema.fields:
+        name, kind = f.name, f.dataType
+        if name.endswith(("_id", "_date")) or name == "scheduled_datetime":
+            rules.append(check_not_null(f"{name}.not_null", COMPLETENESS, name))
+        if isinstance(kind, T.NumericType):
+            rules.append(check_non_negative(f"{name}.not_negative", VALIDITY, name))
+        elif isinstance(kind, T.StringType) and not name.endswith("_id"):
+            rules.append(check_clean_text(f"{name}.clean", CONSISTENCY, name))
+        elif isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+            day = F.to_date(name)
+            rules.append(Rule(f"{name}.date_range", RANGE, _flag((day < F.lit(EARLIEST_DAY)) | (day > F.lit(as_of)))))
+    return rules
+
+
+def quality_by_column(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+    """One report row per table, column and check that applies to it."""
+    reports = []
+    for table, df in tables.items():
+        parts = F.split("check", r"\.")
+        reports.append(run_suite(df, column_rules(df.schema, as_of)).select(
+            F.lit(table).alias("table_name"), parts[0].alias("column_name"), parts[1].alias("check"),
+            "dimension", "violations", "total_rows", "passed"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # Suites -----------------------------------------------------------------------------------
 
 def driver_rules() -> list[Rule]:

@@ -31,6 +31,16 @@ def quality_facilities(spark: SparkSession, data_dir: str, compat: bool = False)
     return quality.quality_facilities(read_extract(spark, data_dir, "facilities"), compat)
 
 
+# Tables without a suite of their own.
+OPERATIONS_TABLES = ("trucks", "trailers", "routes", "loads", "trips", "fuel_purchases", "maintenance_records",
+                     "delivery_events", "safety_incidents")
+
+
+def quality_operations(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Checks by column type on the nine tables without a suite, as of a date (by default today)."""
+    return quality.quality_by_column(read_extracts(spark, data_dir, OPERATIONS_TABLES), as_of or dt.date.today())
+
+
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     names = {t for rel in integrity.RELATIONSHIPS for t in (rel[0], rel[2])}
     return integrity.referential_integrity(read_extracts(spark, data_dir, sorted(names)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import kpi
+from fleetlake.operators import kpi, monthly
 from fleetlake.plans.silver import cleansed
 from fleetlake.plans.silver_sql import TRIP_MONEY_CTE, with_cleansed
 
@@ -435,3 +435,54 @@ SELECT experience_band, count(*)::BIGINT AS drivers, coalesce(sum(m), 0)::BIGINT
   sum(p)::DOUBLE / nullif(sum(f), 0) AS preventable_share
 FROM d GROUP BY experience_band
 """)
+
+
+def lane_rate_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.lane_rate_benchmark(*_c(spark, data_dir, "loads", "routes"))
+
+
+def detention_by_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.detention_by_customer_month(*_c(spark, data_dir, "delivery_events", "loads"))
+
+
+def driver_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.driver_turnover(*_c(spark, data_dir, "drivers"))
+
+
+LANE_RATE_BENCHMARK_SQL = with_cleansed(["loads", "routes"], """,
+m AS (SELECT l.route_id, date_trunc('month', load_date)::DATE AS month, count(*)::BIGINT AS loads,
+        sum(revenue)::DECIMAL(18,3) AS revenue,
+        sum(revenue)::DOUBLE / nullif(sum(typical_distance_miles) FILTER (WHERE revenue IS NOT NULL), 0) AS revenue_per_mile,
+        sum(fuel_surcharge)::DOUBLE / nullif(sum(typical_distance_miles) FILTER (WHERE fuel_surcharge IS NOT NULL), 0)
+          AS surcharge_per_mile,
+        any_value(base_rate_per_mile) AS base_rate_per_mile, any_value(fuel_surcharge_rate) AS fuel_surcharge_rate
+      FROM s_loads l JOIN s_routes r ON l.route_id = r.route_id
+      WHERE load_status = 'Delivered' AND load_date IS NOT NULL GROUP BY 1, 2)
+SELECT *, revenue_per_mile / nullif(base_rate_per_mile, 0)::DOUBLE AS rate_to_base,
+  surcharge_per_mile / nullif(fuel_surcharge_rate, 0)::DOUBLE AS surcharge_to_rate FROM m
+""")
+
+DETENTION_BY_CUSTOMER_MONTH_SQL = with_cleansed(["delivery_events", "loads"], """
+SELECT customer_id, date_trunc('month', scheduled_datetime)::DATE AS month,
+  count(*) FILTER (WHERE event_type = 'Pickup')::BIGINT AS pickups,
+  count(*) FILTER (WHERE event_type = 'Delivery')::BIGINT AS deliveries,
+  coalesce(sum(detention_minutes) FILTER (WHERE event_type = 'Pickup'), 0) / 60.0::DOUBLE AS pickup_detention_hours,
+  coalesce(sum(detention_minutes) FILTER (WHERE event_type = 'Delivery'), 0) / 60.0::DOUBLE AS delivery_detention_hours,
+  coalesce(sum(detention_minutes), 0) / 60.0::DOUBLE AS detention_hours
+FROM s_delivery_events e JOIN s_loads l ON e.load_id = l.load_id
+WHERE event_type IN ('Pickup', 'Delivery') AND scheduled_datetime IS NOT NULL AND customer_id IS NOT NULL
+GROUP BY 1, 2
+""")
+
+DRIVER_TURNOVER_SQL = with_cleansed(["drivers"], """,
+days AS (SELECT hire_date AS d FROM s_drivers UNION ALL SELECT termination_date FROM s_drivers),
+months AS (SELECT unnest(generate_series(date_trunc('month', min(d)), date_trunc('month', max(d)), INTERVAL 1 MONTH))::DATE
+             AS month FROM days)
+SELECT month, count(*) FILTER (WHERE date_trunc('month', hire_date) = month)::BIGINT AS hires,
+  count(*) FILTER (WHERE date_trunc('month', termination_date) = month)::BIGINT AS terminations,
+  count(*) FILTER (WHERE active)::BIGINT AS active_drivers,
+  avg(last_day(month) - hire_date) FILTER (WHERE active) AS avg_tenure_days
+FROM (SELECT *, hire_date <= last_day(month) AND hire_date < coalesce(termination_date, DATE '9999-12-31')
+        AND coalesce(termination_date > last_day(month), true) AS active FROM months CROSS JOIN s_drivers)
+GROUP BY month
+""")

@@ -30,21 +30,25 @@ def cleansed_tables(spark: SparkSession, data_dir: str, *names: str) -> list[Dat
 
 def promote(spark: SparkSession, data_dir: str, name: str, run_ts: dt.datetime | None = None,
             root: str | None = None) -> DataFrame:
-    """Write the silver table whole and return it as stored.
+    """Write the silver table of an extract whole and return it as stored."""
+    return publish_silver(cleansed(spark, data_dir, name), name, root or lake_root(spark), run_ts)
+
+
+def publish_silver(rows: DataFrame, name: str, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Write cleansed rows as the silver table and return it as stored.
 
     Transaction tables are laid out by the month of their main date, so reports
     on a period read only that period's files.
     """
-    root = root or lake_root(spark)
     spec = SPECS[name]
-    df = with_audit(cleansed(spark, data_dir, name), run_timestamp(run_ts))
+    df = with_audit(rows, run_timestamp(run_ts))
     target = f"{root}/silver/{name}"
     if spec.group == "transactions" and spec.month_column:
         full_refresh(df.withColumn(MONTH_PARTITION, month_start(spec.month_column)), target,
                      [MONTH_PARTITION])
     else:
         full_refresh(df, target)
-    return read_layer(spark, target).select(*df.columns)
+    return read_layer(rows.sparkSession, target).select(*df.columns)
 
 
 def silver_drivers(spark, data_dir, run_ts=None):
