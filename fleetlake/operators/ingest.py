@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions.numeric import month_start
+from fleetlake.session import side_by_side
 from fleetlake.sources.delimited import CORRUPT, read_delimited, read_delimited_text, split_delimited
 from fleetlake.sources.extracts import MONTH_PARTITION
 from fleetlake.sources.versions import publish, read_published, read_version, write_version
@@ -183,16 +184,14 @@ def load_table(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str,
 
 def load_group(spark: SparkSession, read: Callable[[TableSpec], DataFrame],
                specs: Sequence[TableSpec], root: str, max_rejects: int = 0) -> list[LoadResult]:
-    """Load each table in turn; a failed table keeps its old copy and the rest still load."""
-    results = []
-    for spec in specs:
+    """Load every table; a failed table keeps its old copy and the rest still load."""
+    def load(spec: TableSpec) -> LoadResult:
         try:
             df = read(spec)
         except LOAD_ERRORS as exc:
-            results.append(LoadResult(spec.name, spec.group, 0, 0, 0, "failed", str(exc)))
-            continue
-        results.append(load_table(spark, df, spec, root, max_rejects))
-    return results
+            return LoadResult(spec.name, spec.group, 0, 0, 0, "failed", str(exc))
+        return load_table(spark, df, spec, root, max_rejects)
+    return side_by_side(load, specs)
 
 
 def audit_frame(spark: SparkSession, results: Sequence[LoadResult]) -> DataFrame:
@@ -247,9 +246,7 @@ def load_analytics(spark: SparkSession, read: Callable[[TableSpec], DataFrame],
 def load_bronze(spark: SparkSession, read: Callable[[TableSpec], DataFrame], root: str,
                 max_rejects: int = 0, raise_on_failure: bool = True) -> DataFrame:
     """Reload all three groups in one run, continuing past failures, then raise if any failed."""
-    results = []
-    for specs in (REFERENCE_TABLES, TRANSACTION_TABLES, ANALYTICS_TABLES):
-        results += load_group(spark, read, specs, root, max_rejects)
+    results = load_group(spark, read, [*REFERENCE_TABLES, *TRANSACTION_TABLES, *ANALYTICS_TABLES], root, max_rejects)
     return finish(spark, results, root, raise_on_failure)
 
 

@@ -12,7 +12,7 @@ from fleetlake.operators.cleanse import cleanse
 from fleetlake.operators.ingest import LOAD_ERRORS, full_refresh, load_group
 from fleetlake.plans import gold, silver
 from fleetlake.plans.bronze import extract_reader
-from fleetlake.session import lake_root
+from fleetlake.session import lake_root, side_by_side
 from fleetlake.sources.extracts import read_layer
 from fleetlake.specs import EXTRACT_TABLES
 
@@ -33,31 +33,33 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = Non
              for r in load_group(spark, extract_reader(spark, data_dir), EXTRACT_TABLES, root, sys.maxsize)]
     written = {f"bronze/{name}" for _, name, _, _, status, _ in audit if status == "written"}
 
-    def build(layer: str, name: str, needs: Sequence[str], publish: Callable[..., DataFrame]) -> None:
+    def build(table: tuple[str, str, Sequence[str], Callable[..., DataFrame]]) -> tuple:
         """Publish a table from the stored tables it needs, if this run has written them all."""
-        rows, status, error = 0, "written", None
+        layer, name, needs, publish = table
         if not written.issuperset(needs):
-            status = "skipped"
-        else:
-            try:
-                rows = publish(*[read_layer(spark, f"{root}/{n}") for n in needs]).count()
-                written.add(f"{layer}/{name}")
-            except (*LOAD_ERRORS, gold.SurrogateKeyCollision) as exc:
-                status, error = "failed", str(exc)
-        audit.append((layer, name, rows, 0, status, error))
-
-    for spec in EXTRACT_TABLES:
-        build("silver", spec.name, [f"bronze/{spec.name}"],
-              lambda rows, name=spec.name: silver.publish_silver(cleanse(rows, name), name, root))
-    for dim, (table, _) in model.DIMENSIONS.items():
-        build("gold", dim, [f"silver/{table}"], lambda rows, dim=dim: gold.write_dimension(rows, dim, root))
+            return layer, name, 0, 0, "skipped", None
+        try:
+            rows = publish(*[read_layer(spark, f"{root}/{n}") for n in needs]).count()
+        except (*LOAD_ERRORS, gold.SurrogateKeyCollision) as exc:
+            return layer, name, 0, 0, "failed", str(exc)
+        written.add(f"{layer}/{name}")
+        return layer, name, rows, 0, "written", None
+
     facts = len(gold.FACT_TABLES)
-    build("gold", "fact_trips", [f"silver/{t}" for t in gold.FACT_TABLES] + [f"gold/{d}" for d in gold.FACT_DIMENSIONS],
-          lambda *t: gold.write_trip_fact(t[:facts], dict(zip(gold.FACT_DIMENSIONS, t[facts:])), root))
-    build("gold", "driver_monthly_metrics", ["silver/trips", "silver/loads", "silver/delivery_events"],
-          lambda *t: gold.write_monthly(model.driver_monthly_metrics(*t), "driver_monthly_metrics", root))
-    build("gold", "truck_utilization_metrics", ["silver/trips", "silver/loads", "silver/maintenance_records"],
-          lambda *t: gold.write_monthly(model.truck_utilization_metrics(*t), "truck_utilization_metrics", root))
+    silver_tables = [("silver", s.name, [f"bronze/{s.name}"],
+                      lambda rows, name=s.name: silver.publish_silver(cleanse(rows, name), name, root))
+                     for s in EXTRACT_TABLES]
+    dimensions = [("gold", dim, [f"silver/{table}"], lambda rows, dim=dim: gold.write_dimension(rows, dim, root))
+                  for dim, (table, _) in model.DIMENSIONS.items()]
+    facts_and_months = [
+        ("gold", "fact_trips", [f"silver/{t}" for t in gold.FACT_TABLES] + [f"gold/{d}" for d in gold.FACT_DIMENSIONS],
+         lambda *t: gold.write_trip_fact(t[:facts], dict(zip(gold.FACT_DIMENSIONS, t[facts:])), root)),
+        ("gold", "driver_monthly_metrics", ["silver/trips", "silver/loads", "silver/delivery_events"],
+         lambda *t: gold.write_monthly(model.driver_monthly_metrics(*t), "driver_monthly_metrics", root)),
+        ("gold", "truck_utilization_metrics", ["silver/trips", "silver/loads", "silver/maintenance_records"],
+         lambda *t: gold.write_monthly(model.truck_utilization_metrics(*t), "truck_utilization_metrics", root))]
+    for step in (silver_tables, dimensions, facts_and_months):
+        audit += side_by_side(build, step)
     stored = f"{root}/audit/warehouse_refresh"
     full_refresh(spark.createDataFrame(audit, AUDIT), stored)
     return read_layer(spark, stored).drop("error")

@@ -9,11 +9,14 @@ a folder under the lake root.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "spark.fleetlake.lake.root"
+TABLES_AT_ONCE = 8
 
 
 def lake_root(spark: SparkSession) -> str:
@@ -48,3 +51,12 @@ def shared_table(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/{name}-{uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def side_by_side(job: Callable, items: Iterable) -> list:
+    """The job's result for each item, in order.
+
+    Spark runs the jobs of several threads at once, so small tables do not wait for each other.
+    """
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        return list(pool.map(job, items))

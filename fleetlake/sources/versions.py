@@ -36,8 +36,10 @@ def read_version(spark: SparkSession, table: str, version: str, schema: StructTy
 def publish(spark: SparkSession, table: str, version: str, schema: StructType, columns: Sequence[str],
             condition: str = "true") -> None:
     """From now on the table holds the version's rows that meet the condition, with these columns."""
-    record = spark.createDataFrame([(version, schema.json(), list(columns), condition)], RECORD)
-    record.coalesce(1).write.mode("append").parquet(f"{table}/published")
+    record = spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"), F.lit(schema.json()).alias("schema"),
+                                            F.array(*[F.lit(c) for c in columns]).alias("columns"),
+                                            F.lit(condition).alias("condition"))
+    record.write.mode("append").parquet(f"{table}/published")
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame | None:
