@@ -63,7 +63,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
             sums = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
                     for f in (lambda s: s, lambda s: mix(s * np.uint64(3)))]
-        short = (full >> np.uint32(24)).astype(np.uint8)
+        short = (mix(full.astype(np.uint64)) & np.uint64(255)).astype(np.uint8)
         yield pa.RecordBatch.from_arrays([
             batch["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums),
             pa.array([row.tobytes() for row in short], pa.binary()),

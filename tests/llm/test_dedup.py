@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetlake.llm import near_dup, substring_dup
@@ -49,6 +51,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == components(rows)
 
 
+def test_signatures_of_unrelated_long_texts_differ():
+    texts = [" ".join(f"{p}{i}" for i in range(1000)) for p in "ab"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": texts})
+    found = next(near_dup._features(iter([batch])))["signature"].to_pylist()
+    a, b = (np.frombuffer(s, np.uint8) for s in found)
+    assert np.count_nonzero(a == b) < 10
+
+
 def test_large_groups_are_cut_into_packs_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(near_dup, "PACK_WEIGHT", 3000)
     rows = made_up_documents()
