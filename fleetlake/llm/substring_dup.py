@@ -1,4 +1,4 @@
-"""Passages that earlier documents already hold, found by relative Lempel-Ziv parsing."""
+"""Passages that earlier documents already hold, found by their windows of 13 words."""
 
 from __future__ import annotations
 
@@ -26,11 +26,10 @@ def remove_repeated_passages(docs: DataFrame, *, text: str = "text", doc_id: str
     """Per document: (doc_id, n_words, n_removed, kept_text, factors).
 
     Documents in order of their ids form reference blocks, each indexed by the hashes of its
-    13-word windows. Every document is factored greedily against the index of every earlier block
-    and the earlier documents of its own: a factor starts at the first word whose window is in an
-    index and grows while the next window is too. Where it ends, the windows across its boundary
-    have all been checked, so the words outside the factors are in no window seen earlier. Factors
-    are removed, and the words left are joined by single spaces.
+    13-word windows. Every window of a document is looked up in the index of every earlier block
+    and the earlier documents of its own. The words of all windows found are removed, and the words
+    left are joined by single spaces. A factor is a run of removed words; it may span passages of
+    several earlier documents.
 
     Only documents with a smaller id count as earlier, so repeated rows of one id don't remove each
     other. Documents without an id are the earliest for nobody: they neither lose words nor cause
