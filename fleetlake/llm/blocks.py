@@ -41,13 +41,17 @@ NO_REPORT = Report(pa.int8(), "tinyint", lambda hashes, numbers: None)
 def document_blocks(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id") -> tuple[DataFrame, int]:
     """(doc_id, text, _block) of all documents, and a fitting number of slices.
 
-    Blocks rise with doc_id and hold all rows of one id; documents without an id are in the first.
+    Blocks rise with doc_id and hold all rows of one id; documents without an id are spread over
+    all blocks by their text.
     """
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
     total = slim.agg(F.sum(size)).first()[0] or 0
-    bounds = sampled_splitters(slim, F.col("doc_id"), size, F.xxhash64("text"), ceil(total / BLOCK_BYTES) or 1)
-    return slim.withColumn("_block", range_index(F.col("doc_id"), bounds).cast("int")), ceil(total / SLICE_BYTES) or 1
+    ranges = ceil(total / BLOCK_BYTES) or 1
+    bounds = sampled_splitters(slim, F.col("doc_id"), size, F.xxhash64("text"), ranges)
+    block = (F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("text"), F.lit(ranges)))
+             .otherwise(range_index(F.col("doc_id"), bounds)))
+    return slim.withColumn("_block", block.cast("int")), ceil(total / SLICE_BYTES) or 1
 
 
 def cut_slices(hashes: np.ndarray, slices: int) -> np.ndarray:

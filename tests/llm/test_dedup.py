@@ -104,6 +104,15 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, block_bytes):
     assert all(sum(f["words"] for f in r["factors"]) == r["n_removed"] for r in found)
 
 
+def test_documents_without_id_are_spread_over_blocks(spark, monkeypatch):
+    from fleetlake.llm import blocks
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 3000)
+    rows = [(i if i % 3 else None, f"text {i} " * 10, "") for i in range(600)]
+    dealt, _ = blocks.document_blocks(spark.createDataFrame(rows, DOCS))
+    sizes = [r["count"] for r in dealt.where("doc_id is null").groupBy("_block").count().collect()]
+    assert sum(sizes) == 200 and max(sizes) < 40
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_dup.near_duplicates(docs).count() == 0
