@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import (
-    log_bilinear, mixing, near_dup, pieces, pii, quality, sharding, substring_dup, top_k, url_filter)
+    log_bilinear, mixing, near_dup, pieces, pii, quality, resampling, sharding, substring_dup, token_alignment,
+    token_counts, top_k, url_filter)
 
 SHARDS = 40
+#: Longer documents don't fit the context of the model to train.
+TOKEN_LIMIT = 2048
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,6 +95,30 @@ def encoded(docs: DataFrame) -> DataFrame:
     return coded.withColumns({c: F.col("_coded")[c] for c in ("piece_ids", "spells_text")}).drop("_coded")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two vocabularies cut every document, and how usual the links between their tokens are."""
+    return token_alignment.align_tokenizers(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                            tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has, and whether that is too many for one context."""
+    n_tokens = token_counts.token_count(F.col("text"), tokenizer_file("word_bpe_49k.json"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = read_table(spark, folder, "documents").select("doc_id", size.alias("n_bytes"), n_tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank if it is drawn for that."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page's URL is allowed, and the rule that says so."""
     judged = url_filter.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"))
