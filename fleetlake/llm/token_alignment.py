@@ -37,13 +37,14 @@ RESULT = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigin
 
 
 class Aligned(NamedTuple):
-    """A stretch's tokens by each tokenizer, its groups in writing, and how often it links each pair of ids."""
+    """A stretch's tokens by each tokenizer, its groups in writing, and the pairs of ids that it links so many times."""
 
     n_a: int
     n_b: int
     n_groups: int
     written: str
-    links: dict[int, int]
+    pairs: list[int]
+    times: list[int]
 
 
 class Aligner:
@@ -89,20 +90,27 @@ class Aligner:
         else:  # a character of several bytes may be cut inside, which only the tokens' bytes tell
             a_ends = list(accumulate(len(self.a_bytes[i]) for i in a))
             b_ends = list(accumulate(len(self.b_bytes[i]) for i in b))
-        written, links, at_a, at_b = [], Counter(), 0, 0
+        written, pairs, times, at_a, at_b = [], [], [], 0, 0
         b_place = {end: i for i, end in enumerate(b_ends, 1)}
         for upto_a, end in enumerate(a_ends, 1):
             upto_b = b_place.get(end)
             if upto_b is None:
                 continue
-            group_a, group_b = a[at_a:upto_a], b[at_b:upto_b]
-            written.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-            times_b = Counter(group_b).items()
-            for i, m in Counter(group_a).items():
-                for j, n in times_b:
-                    links[i << PAIR | j] += m * n
+            if upto_a - at_a == upto_b - at_b == 1:
+                written.append(f"{a[at_a]}|{b[at_b]}")
+                pairs.append(a[at_a] << PAIR | b[at_b])
+                times.append(1)
+            else:
+                group_a, group_b = a[at_a:upto_a], b[at_b:upto_b]
+                written.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
+                # Long groups repeat few ids, so each id counts once with its number.
+                times_b = Counter(group_b).items()
+                for i, m in Counter(group_a).items():
+                    for j, n in times_b:
+                        pairs.append(i << PAIR | j)
+                        times.append(m * n)
             at_a, at_b = upto_a, upto_b
-        return Aligned(len(a), len(b), len(written), ";".join(written), dict(links))
+        return Aligned(len(a), len(b), len(written), ";".join(written), pairs, times)
 
 
 def _byte_letters(alphabet: list[str]) -> Iterator[tuple[int, str]]:
@@ -124,27 +132,32 @@ def _align_part(ids: pa.Array, texts: pa.Array, aligner: Aligner, block: int) ->
     """One row for a part of the documents: their alignments, and how many of them hold each pair."""
     stretches = [STRETCH.split(" " + t) if t else [] for t in texts.to_pylist()]
     known = aligner.align({s for found in stretches for s in found})
-    counts, written, pairs, links = [], [], [], []
+    counts, written, pairs, times = [], [], [], []
     for found in stretches:
         aligned = [known[s] for s in found]
         if None in aligned:
-            found = aligned = []
-        total: Counter[int] = Counter()
-        for s, times in Counter(found).items():
-            for pair, n in known[s].links.items():
-                total[pair] += n * times
-        counts.append((sum(a.n_a for a in aligned), sum(a.n_b for a in aligned), sum(a.n_groups for a in aligned),
-                       total.total(), len(total)))
+            aligned = []
+        before = len(pairs)
+        for one in aligned:
+            pairs += one.pairs
+            times += one.times
+        counts.append((sum([a.n_a for a in aligned]), sum([a.n_b for a in aligned]), sum([a.n_groups for a in aligned]),
+                       len(pairs) - before))
         written.append(sha256(";".join([a.written for a in aligned]).encode()).hexdigest() if aligned else "")
-        pairs += total
-        links += total.values()
-    distinct, place, documents = np.unique(np.array(pairs, np.int64), return_inverse=True, return_counts=True)
-    numbers = np.array(counts, np.int64).reshape(-1, 5).T.copy()
+    numbers = np.array(counts, np.int64).reshape(-1, 4).T.copy()
+    distinct, place = np.unique(np.array(pairs, np.int64), return_inverse=True)
+    # Each pair once for each document, with the number of links.
+    own = np.repeat(np.arange(len(counts)), numbers[3]) * max(len(distinct), 1) + place
+    own, first = np.unique(own, return_inverse=True)
+    links = np.bincount(first, weights=np.array(times, float), minlength=len(own)).astype(np.int64)
+    owner, place = np.divmod(own, max(len(distinct), 1))
+    n_links = np.bincount(owner, weights=links, minlength=len(counts)).astype(np.int64)
+    n_pairs, documents = np.bincount(owner, minlength=len(counts)), np.bincount(place, minlength=len(distinct))
     return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), **_row(
         doc_id=ids.cast(pa.int64()), n_a=pa.array(numbers[0]), n_b=pa.array(numbers[1]), n_groups=pa.array(numbers[2]),
-        n_links=pa.array(numbers[3]), n_pairs=pa.array(numbers[4]), groups_sha256=pa.array(written, pa.string()),
-        pair=pa.array(place.astype(np.int32)), links=pa.array(links, pa.int64()),
-        held=pa.StructArray.from_arrays([pa.array(distinct), pa.array(documents.astype(np.int64))], ["ids", "documents"]))})
+        n_links=pa.array(n_links), n_pairs=pa.array(n_pairs), groups_sha256=pa.array(written, pa.string()),
+        pair=pa.array(place.astype(np.int32)), links=pa.array(links),
+        held=pa.StructArray.from_arrays([pa.array(distinct), pa.array(documents)], ["ids", "documents"]))})
 
 
 def _count_links(rows: pa.Table, usual: pa.Table) -> pa.Table:
