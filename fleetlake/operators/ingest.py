@@ -5,8 +5,8 @@ A table load writes once and never replaces a good table with a bad one:
 1. The extract is read under its declared schema. Each row gets its reject
    reasons (text wider than declared, or a value its type cannot hold), and all
    rows are written to a new version of the table, split by a ``row_status`` of
-   accepted or rejected. An ``Observation`` on that write counts rows read and
-   rejected without a second scan.
+   accepted or rejected. The rows of that version are then counted by status, which
+   reads no column, so tasks repeated after a lost executor count once.
 2. If the rejects are within ``max_rejects``, the version's accepted rows are
    published as the bronze table; otherwise the previous version stays. Rejected
    rows always go to the quarantine table with their reasons.
@@ -17,13 +17,15 @@ clean run.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from time import monotonic
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +48,9 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("rows_rejected", T.LongType()), T.StructField("status", T.StringType()),
 ])
 
-ERROR_FIELD = T.StructField("error", T.StringType())
+#: Kept in the stored audit besides: why a table failed, and when and how long its load ran.
+STORED_FIELDS = [T.StructField("error", T.StringType()), T.StructField("started_at", T.TimestampNTZType()),
+                 T.StructField("duration_ms", T.LongType())]
 
 REJECT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("row_key", T.StringType()),
@@ -64,6 +68,8 @@ class LoadResult:
     rows_rejected: int
     status: str
     error: str | None = None
+    started_at: dt.datetime | None = None
+    duration_ms: int | None = None
 
     def row(self) -> tuple:
         return (self.table_name, self.table_group, self.rows_read, self.rows_loaded,
@@ -164,13 +170,10 @@ def load_table(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str,
         rows = df if REASONS in df.columns else with_reasons(df, spec)
         status = F.when(F.size(REASONS) == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
         rows, parts = _layout(rows.withColumn(ROW_STATUS, status), spec)
-        obs = Observation(f"bronze_{spec.name}")
-        counted = rows.observe(obs, F.count(F.lit(1)).alias("rows_read"),
-                               F.count_if(F.size(REASONS) > 0).alias("rows_rejected"))
-        version = write_version(counted, target, [ROW_STATUS, *parts])
+        version = write_version(rows, target, [ROW_STATUS, *parts])
         written = read_version(spark, target, version, rows.schema)
-        # Spark skips the observation of a plan that it finds empty.
-        read, rejected = (0, 0) if written.isEmpty() else (int(obs.get["rows_read"]), int(obs.get["rows_rejected"]))
+        counts = {r[ROW_STATUS]: r["count"] for r in written.groupBy(ROW_STATUS).count().collect()}
+        read, rejected = sum(counts.values()), counts.get("rejected", 0)
         full_refresh(quarantine_rows(written.where(F.col(ROW_STATUS) == "rejected"), spec),
                      f"{root}/quarantine/{spec.name}")
         if rejected > max_rejects:
@@ -186,30 +189,46 @@ def load_group(spark: SparkSession, read: Callable[[TableSpec], DataFrame],
                specs: Sequence[TableSpec], root: str, max_rejects: int = 0) -> list[LoadResult]:
     """Load every table; a failed table keeps its old copy and the rest still load."""
     def load(spec: TableSpec) -> LoadResult:
+        started, clock = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), monotonic()
         try:
-            df = read(spec)
+            result = load_table(spark, read(spec), spec, root, max_rejects)
         except LOAD_ERRORS as exc:
-            return LoadResult(spec.name, spec.group, 0, 0, 0, "failed", str(exc))
-        return load_table(spark, df, spec, root, max_rejects)
+            result = LoadResult(spec.name, spec.group, 0, 0, 0, "failed", str(exc))
+        return replace(result, started_at=started, duration_ms=int((monotonic() - clock) * 1000))
     return side_by_side(load, specs)
 
 
+def load_times(audit: DataFrame) -> DataFrame:
+    """How long each table, each group and the whole layer took to load, from the stored audit.
+
+    Tables load side by side, so a group lasts from the first start to the last end of its tables.
+    """
+    timed = audit.select(
+        F.inline(F.array(*[F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in (
+            ("table", F.col("table_name")), ("group", F.col("table_group")), ("layer", F.lit("bronze")))])),
+        "rows_loaded", "started_at", F.timestamp_add("MILLISECOND", F.col("duration_ms"), F.col("started_at")).alias("ended_at"))
+    spans = timed.groupBy("level", "name").agg(
+        F.sum("rows_loaded").alias("rows_loaded"), F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
+    return spans.select("level", "name", "rows_loaded", "started_at",
+                        F.timestamp_diff("MILLISECOND", "started_at", "ended_at").alias("duration_ms"))
+
+
 def audit_frame(spark: SparkSession, results: Sequence[LoadResult]) -> DataFrame:
     """The load audit as a table: one row per table loaded in the run."""
     return spark.createDataFrame([r.row() for r in results], AUDIT_SCHEMA)
 
 
 def write_audit(spark: SparkSession, results: Sequence[LoadResult], root: str) -> DataFrame:
-    """Store each group's audit under its name, with the error text of failed tables."""
+    """Store each group's audit under its name, with load times and the error text of failed tables."""
     for group in dict.fromkeys(r.table_group for r in results):
-        own = [(*r.row(), r.error) for r in results if r.table_group == group]
-        full_refresh(spark.createDataFrame(own, T.StructType(AUDIT_SCHEMA.fields + [ERROR_FIELD])),
+        own = [(*r.row(), r.error, r.started_at, r.duration_ms) for r in results if r.table_group == group]
+        full_refresh(spark.createDataFrame(own, T.StructType(AUDIT_SCHEMA.fields + STORED_FIELDS)),
                      f"{root}/audit/{group}_load")
     return audit_frame(spark, results)
 
 
 def stored_audit(spark: SparkSession, root: str) -> DataFrame:
-    """The last load of every table, with the error text of those that failed."""
+    """The last load of every table, with its times and the error text of those that failed."""
     groups = dict.fromkeys(s.group for s in (*REFERENCE_TABLES, *TRANSACTION_TABLES, *ANALYTICS_TABLES))
     return reduce(DataFrame.unionByName, [read_published(spark, f"{root}/audit/{g}_load") for g in groups])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import approx, graph
+from fleetlake.operators import approx, graph, similarity
 from fleetlake.plans.silver import cleansed
 from fleetlake.plans.silver_sql import with_cleansed
 from fleetlake.sources.extracts import read_extract
@@ -26,6 +26,10 @@ def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.customer_entities(read_extract(spark, data_dir, "customers"))
 
 
+def similar_customer_names(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    return similarity.similar_customer_names(read_extract(spark, data_dir, "customers"), max_edits)
+
+
 def lane_network_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.shortest_lanes(read_extract(spark, data_dir, "routes"))
 
