@@ -27,7 +27,9 @@ SPACE = "▁"
 STRETCH = re.compile(r"(?<=\S)(?= (?!\Z))")
 PART_BYTES = 1 << 20
 #: Stretches that a task remembers.
-REMEMBERED = 100_000
+REMEMBERED = 400_000
+#: Links of a group that are written one by one.
+SHORT_GROUP = 64
 PAIR = 32  # bits of the second tokenizer's id in a pair of ids
 BLOCK = ("block bigint, doc_id array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, "
          "n_links array<bigint>, n_pairs array<bigint>, groups_sha256 array<string>, pair array<int>, links array<bigint>, "
@@ -96,20 +98,18 @@ class Aligner:
             upto_b = b_place.get(end)
             if upto_b is None:
                 continue
-            if upto_a - at_a == upto_b - at_b == 1:
-                written.append(f"{a[at_a]}|{b[at_b]}")
-                pairs.append(a[at_a] << PAIR | b[at_b])
-                times.append(1)
-            else:
-                group_a, group_b = a[at_a:upto_a], b[at_b:upto_b]
-                written.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-                # Long groups repeat few ids, so each id counts once with its number.
+            group_a, group_b = a[at_a:upto_a], b[at_b:upto_b]
+            written.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
+            if len(group_a) * len(group_b) <= SHORT_GROUP:
+                pairs += [i << PAIR | j for i in group_a for j in group_b]
+            else:  # long groups repeat few ids, so each id counts once with its number
+                times += [1] * (len(pairs) - len(times))
                 times_b = Counter(group_b).items()
                 for i, m in Counter(group_a).items():
-                    for j, n in times_b:
-                        pairs.append(i << PAIR | j)
-                        times.append(m * n)
+                    pairs += [i << PAIR | j for j, _ in times_b]
+                    times += [m * n for _, n in times_b]
             at_a, at_b = upto_a, upto_b
+        times += [1] * (len(pairs) - len(times))
         return Aligned(len(a), len(b), len(written), ";".join(written), pairs, times)
 
 
