@@ -49,13 +49,17 @@ def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 
 
 def parts(texts: pa.Array | pa.ChunkedArray, most: int = PART_BYTES) -> Iterator[slice]:
-    """Ranges of rows with about ``most`` bytes of text each, to bound what is held at a time."""
+    """Ranges of rows with about ``most`` bytes of text each, to bound what is held at a time.
+
+    Spark keeps Python processes for later tasks, so what Arrow holds in reserve is given back at the end.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at, before = 0, 0
     while at < len(ends):
         upto = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
         yield slice(at, upto)
         at, before = upto, int(ends[upto - 1])
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):
