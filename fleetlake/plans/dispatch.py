@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.functions.numeric import month_start
-from fleetlake.operators import dispatch
+from fleetlake.operators import assignment, dispatch
 from fleetlake.operators.ingest import full_refresh
 from fleetlake.plans import network
 from fleetlake.plans.silver import cleansed_tables
@@ -31,6 +31,11 @@ def truck_empty_miles(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_extract(spark, data_dir, "routes"))
 
 
+def dispatch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assignment.dispatch_plan(*cleansed_tables(spark, data_dir, "loads", "trips", "trucks"),
+                                    read_extract(spark, data_dir, "routes"))
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------------------------
 
 DOUBLE_BOOKED_RESOURCES_SQL = with_cleansed(["trips", "delivery_events"], """,
