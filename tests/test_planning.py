@@ -11,8 +11,9 @@ from collections import Counter
 
 import pytest
 
-from fleetlake.operators import graph, history, ingest, places, similarity, survival, tours
-from fleetlake.plans import bronze
+from fleetlake.operators import demand, graph, history, ingest, places, similarity, survival, tours
+from fleetlake.plans import bronze, planning
+from fleetlake.plans.silver import cleansed
 from fleetlake.specs import SPECS
 from fleetlake.streaming import overdue
 
@@ -180,3 +181,29 @@ def test_load_times_of_tables_lie_within_their_groups(spark, data_dir, tmp_path)
         outer = rows["group", SPECS[name].group] if level == "table" else whole
         end = lambda x: x["started_at"] + dt.timedelta(milliseconds=x["duration_ms"] + 1)
         assert outer["started_at"] <= r["started_at"] and end(r) <= end(outer) + dt.timedelta(milliseconds=1)
+
+
+def test_forecast_follows_share_season_and_growth(spark):
+    # Lane A has three quarters of all loads; October has twice as many as other months; all doubles in a year.
+    rows = []
+    for k in range(24):
+        month, n = dt.date(2022 + (k + 9) // 12, (k + 9) % 12 + 1, 5), (8 if k == 12 or k == 0 else 4) * (2 if k >= 12 else 1)
+        rows += [{"load_id": f"{k}-{i}", "route_id": "B" if i % 4 == 0 else "A", "load_date": month} for i in range(n)]
+    rows += [{"load_id": f"later{i}", "route_id": "C", "load_date": dt.date(2024, 10, 1)} for i in range(50)]
+    routes = table(spark, "routes", *[{"route_id": r} for r in "ABC"])
+    got = {(r["route_id"], r["month"].month): r["expected_loads"]
+           for r in demand.lane_demand_forecast(table(spark, "loads", *rows, {"load_id": "undated", "route_id": "C"}), routes).collect()}
+    assert got == {("A", 10): 24.0, ("A", 11): 12.0, ("A", 12): 12.0, ("B", 10): 8.0, ("B", 11): 4.0, ("B", 12): 4.0,
+                   ("C", 10): 0.0, ("C", 11): 0.0, ("C", 12): 0.0}
+    assert {r["expected_loads"] for r in demand.lane_demand_forecast(table(spark, "loads"), routes).collect()} == {0.0}
+
+
+def test_forecast_beats_last_years_numbers(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    counts = Counter((r["route_id"], r["load_date"].replace(day=1)) for r in cleansed(spark, folder, "loads").where(
+        "load_date is not null").select("route_id", "load_date").collect())
+    rows = planning.lane_demand_forecast(spark, folder).collect()
+    actual = [counts[r["route_id"], r["month"]] for r in rows]
+    wrong = sum(abs(r["expected_loads"] - n) for r, n in zip(rows, actual, strict=True))
+    naive = sum(abs(counts[r["route_id"], r["month"].replace(year=2023)] - n) for r, n in zip(rows, actual, strict=True))
+    assert len(rows) == 1800 and sum(actual) >= 5000 and wrong <= 0.85 * naive, (wrong, naive)
