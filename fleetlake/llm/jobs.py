@@ -84,15 +84,13 @@ def text_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
     The vocabulary is the model file in the folder that TOKENIZER_DIR names.
     """
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return encoded(docs).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "spells_text")
 
 
 def encoded(docs: DataFrame) -> DataFrame:
     """Add ``piece_ids`` and ``spells_text``."""
-    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coded = docs.withColumn("_coded", pieces.checked_pieces(F.col("text"), vocabulary))
-    return coded.withColumns({c: F.col("_coded")[c] for c in ("piece_ids", "spells_text")}).drop("_coded")
+    return pieces.add_checked_pieces(docs, pieces.read_vocabulary(tokenizer_file("piece_bpe_32k.model")))
 
 
 def tokenizer_file(name: str) -> str:

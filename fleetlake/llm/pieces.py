@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from fleetlake.llm.words import BYTE_HASHES, mix, parts, powers, stretch_hashes, text_bytes
 
@@ -209,24 +211,24 @@ def encode_pieces(text: Column, vocabulary: Vocabulary) -> Column:
     return encode(text)
 
 
-def checked_pieces(text: Column, vocabulary: Vocabulary) -> Column:
-    """``piece_ids`` of each text and whether they spell it again (``spells_text``; true for NULL).
+def add_checked_pieces(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
+    """Add ``piece_ids`` of each text and whether they spell it again (``spells_text``; true for NULL).
 
-    Both are found in one pass over each part of a batch, so a task needs one Python process and
-    sends every text there once.
+    Rows leave a task in small parts, so that it holds few lists of ids at a time. Columns of the input
+    named like the added ones are replaced.
     """
-    coder = PieceCoder(vocabulary)
-
-    def check(texts: pa.Array) -> pa.Array:
-        ids = coder.encode(texts)
-        same = pc.or_kleene(texts.is_null(), pc.equal(coder.decode(ids), texts))
-        return pa.StructArray.from_arrays([ids, same], ["piece_ids", "spells_text"])
-
-    @F.arrow_udf("piece_ids array<int>, spells_text boolean")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([check(texts[p]) for p in parts(texts, PART_BYTES)] or [check(texts)])
-
-    return encode(text)
+    coder, kept = PieceCoder(vocabulary), docs.drop("piece_ids", "spells_text")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for p in parts(batch[text], PART_BYTES):
+                part = batch.slice(p.start, p.stop - p.start)
+                ids = coder.encode(part[text])
+                same = pc.or_kleene(part[text].is_null(), pc.equal(coder.decode(ids), part[text]))
+                yield pa.RecordBatch.from_arrays([*part.columns, ids, same], [*part.schema.names, "piece_ids", "spells_text"])
+
+    schema = StructType([*kept.schema.fields, StructField("piece_ids", ArrayType(IntegerType())), StructField("spells_text", BooleanType())])
+    return kept.mapInArrow(encode, schema)
 
 
 def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
