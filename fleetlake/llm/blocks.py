@@ -48,7 +48,7 @@ def document_blocks(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_i
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
     total = slim.agg(F.sum(size)).first()[0] or 0
     ranges = ceil(total / BLOCK_BYTES) or 1
-    bounds = sampled_splitters(slim, F.col("doc_id"), size, F.xxhash64("text"), ranges)
+    bounds = sampled_splitters(slim, F.col("doc_id"), size, total, ranges)
     block = (F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("text"), F.lit(ranges)))
              .otherwise(range_index(F.col("doc_id"), bounds)))
     return slim.withColumn("_block", block.cast("int")), ceil(total / SLICE_BYTES) or 1

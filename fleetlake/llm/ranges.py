@@ -16,24 +16,25 @@ def uniform(*cols: Column, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*cols, F.lit(seed)), 12) + 0.5) / float(1 << 52)
 
 
-def sampled_splitters(df: DataFrame, key: Column, size: Column, row: Column, ranges: int,
+def sampled_splitters(df: DataFrame, key: Column, size: Column, total: int, ranges: int,
                       samples_per_range: int = SAMPLES_PER_RANGE) -> list[int]:
     """Sorted boundaries that cut the integer ``key`` into about ``ranges`` ranges of equal size.
 
-    Rows enter the sample with odds proportional to ``size``: the sample is the
-    ``ranges * samples_per_range`` rows with the smallest exponential variate of that
-    rate, so one pass suffices. ``row`` tells rows of one key apart. A key that fills half
-    a range or more gets a range of its own. NULL keys and rows without size are left out.
+    Each key enters the sample as often as its share of ``total``, the size of all rows, asks for,
+    rounded up or down by chance. So only about ``ranges * samples_per_range`` keys leave the tasks,
+    however many there are. A key that fills half a range or more gets a range of its own. NULL keys
+    and rows without size are left out.
     """
-    draw = (-F.log(uniform(row, key, seed=17)) / size).alias("draw")
-    sample = (df.select(key.cast("long").alias("key"), draw, size.alias("size"))
-              .where("key is not null and size > 0")
-              .orderBy("draw", "key").limit(ranges * samples_per_range))
-    keys = sorted(r["key"] for r in sample.select("key").collect())
+    share = F.col("size") * (ranges * samples_per_range / max(total, 1))
+    sample = (df.select(key.cast("long").alias("key"), size.alias("size")).where("key is not null and size > 0")
+              .groupBy("key").agg(F.sum("size").alias("size"))
+              .select("key", F.floor(share + uniform(F.col("key"), seed=17)).alias("times")).where("times > 0"))
+    times = Counter({r["key"]: r["times"] for r in sample.collect()})
+    keys = sorted(times.elements())
     if not keys:
         return []
     bounds = {keys[len(keys) * i // ranges] for i in range(1, ranges)}
-    for value, n in Counter(keys).items():
+    for value, n in times.items():
         if 2 * n >= samples_per_range:
             bounds |= {value, min(value + 1, (1 << 63) - 1)}
     return sorted(bounds)

@@ -41,13 +41,14 @@ def shard_documents(docs: DataFrame, shards: int, *, text: str = "text", doc_id:
     keyed = docs.withColumns({
         "size": document_bytes(source), "text_crc32": F.crc32(source.cast("binary")),
         "_key": F.xxhash64(source), "_row": F.xxhash64(F.col(doc_id), F.lit(1))})
-    bounds = sampled_splitters(keyed, F.col("_key"), F.col("size"), F.col("_row"), ranges)
+    total = keyed.agg(F.sum("size")).first()[0] or 0
+    bounds = sampled_splitters(keyed, F.col("_key"), F.col("size"), total, ranges)
     keyed = keyed.withColumn("_range", range_index(F.col("_key"), bounds))
 
     found = (keyed.groupBy("_range")
              .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"),
                   (F.min("_key") == F.max("_key")).alias("one_text")).collect())
-    total, rows = sum(r["bytes"] for r in found), sum(r["rows"] for r in found)
+    rows = sum(r["rows"] for r in found)
     parts = {r["_range"]: ceil(max(r["bytes"] * ranges / total, r["rows"] * ranges / rows))
              for r in found if r["one_text"]}
     parts = {k: n for k, n in parts.items() if n > 1}
