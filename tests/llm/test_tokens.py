@@ -89,6 +89,14 @@ def test_alignment_equals_the_plain_one(spark):
     assert token_alignment.align_tokenizers(docs.where("doc_id < 0"), *files).count() == 0
 
 
+def test_remembered_stretches_stay_small(monkeypatch):
+    aligner = token_alignment.Aligner(tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    monkeypatch.setattr(token_alignment, "REMEMBERED_CHARACTERS", 5000)
+    for i in range(20):  # few stretches, but long ones
+        aligner.align({f" {i}" + "ab" * 1000})
+    assert len(aligner.known) <= 3 and len(aligner.written) == len(aligner.aligned.sizes) == len(aligner.known)
+
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
