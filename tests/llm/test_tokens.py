@@ -35,6 +35,14 @@ def test_chunks_count_the_tokens_of_the_whole_text(name):
     assert small.count(texts) == whole
 
 
+def test_repeated_words_are_encoded_once():
+    counter, encoded = token_counts.TokenCounter(tokenizer("word_bpe_49k.json")), []
+    whole = counter._count_whole
+    counter._count_whole = lambda texts: encoded.extend(texts) or whole(texts)
+    assert counter.count(["one two one", "Two two  three"]) == counter.count(["one two one", "Two two  three"]) == [3, 3]
+    assert sorted(encoded) == ["", "Two", "one", "three", "two"]
+
+
 def test_token_counts_of_a_column(spark):
     texts = ["", None, "a b", "A <|endoftext|> b", "long text " * 20_000]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select(
