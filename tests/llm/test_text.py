@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.llm import log_bilinear, pieces, pii, top_k, url_filter
+from fleetlake.llm import blocks, log_bilinear, pieces, pii, top_k, url_filter
 from fleetlake.llm.words import batch_words
 
 # All addresses, numbers and accounts below are made up for the tests.
@@ -158,6 +158,21 @@ def test_model_learns_from_rare_words(spark):
     assert gain > 0.15  # knowing the language is worth 0.3
 
 
+def test_word_groups_come_from_every_text(spark, monkeypatch):
+    # Two made-up languages in a few texts, far fewer than the slices of the vocabulary.
+    rng = random.Random(4)
+    languages, found = [[f"{p}{i}" for i in range(30)] for p in "ab"], []
+    texts = [" ".join(rng.choices(languages[i % 2], k=400)) for i in range(12)]
+    new_model = log_bilinear.new_model
+    monkeypatch.setattr(blocks, "SLICE_BYTES", 200)
+    monkeypatch.setattr(log_bilinear, "new_model", lambda *known: found.append(known) or new_model(*known))
+    log_bilinear.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    ((words, _, groups, _),) = found
+    group_of = dict(zip(words.tolist(), groups.tolist(), strict=True))
+    a, b = ({group_of[h] for h in batch_words(pa.array([" ".join(names)])).hashes.tolist()} for names in languages)
+    assert a and b and not a & b
+
+
 def test_model_on_odd_tables(spark):
     kind = "doc_id bigint, text string"
     assert log_bilinear.score_documents(spark.createDataFrame([], kind)).count() == 0
