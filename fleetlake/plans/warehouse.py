@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import model
-from fleetlake.operators.cleanse import cleanse
+from fleetlake.operators.cleanse import cleanse, fold_found_copies
 from fleetlake.operators.ingest import LOAD_ERRORS, full_refresh, load_group
 from fleetlake.plans import gold, silver
 from fleetlake.plans.bronze import extract_reader
@@ -47,7 +47,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = Non
 
     facts = len(gold.FACT_TABLES)
     silver_tables = [("silver", s.name, [f"bronze/{s.name}"],
-                      lambda rows, name=s.name: silver.publish_silver(cleanse(rows, name), name, root))
+                      lambda rows, name=s.name: silver.publish_silver(cleanse(rows, name, fold_found_copies), name, root))
                      for s in EXTRACT_TABLES]
     dimensions = [("gold", dim, [f"silver/{table}"], lambda rows, dim=dim: gold.write_dimension(rows, dim, root))
                   for dim, (table, _) in model.DIMENSIONS.items()]

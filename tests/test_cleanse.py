@@ -65,6 +65,21 @@ def test_over_width_transaction_rows_left_out(spark):
     assert [r["trip_id"] for r in out] == ["T1"] and out[0]["trip_status"] == "Completed"
 
 
+def test_only_repeated_ids_are_folded_and_the_rows_stay_the_same(spark, monkeypatch):
+    from fleetlake.operators import cleanse as steps
+    spec = SPECS["trips"]
+    rows = [(i, f"L{n % 5}", None, "K1", "R1", dt.date(2024, 1 + n % 12, 1), n, 1.0, 2.0, 5.0, None, "completed")
+            for n, i in enumerate([f"T{n}" for n in range(30)] + [None])]
+    trips = spark.createDataFrame(rows + rows[:7] + rows[:2] + rows[-1:], spec.schema)
+    folded = []
+    monkeypatch.setattr(steps, "fold_copies", lambda df, spec, fold=steps.fold_copies: folded.append(df.count()) or fold(df, spec))
+    want = sorted(map(repr, cleanse(trips, "trips").collect()))
+    assert sorted(map(repr, cleanse(trips, "trips", steps.fold_found_copies).collect())) == want and len(want) == 31
+    monkeypatch.setattr(steps, "MOST_REPEATED_IDS", 7)
+    assert sorted(map(repr, cleanse(trips, "trips", steps.fold_found_copies).collect())) == want
+    assert folded == [41, 18, 41]  # rows moved: all, those of 8 repeated ids, and all again beyond the limit
+
+
 def test_placeholder_date_becomes_null(spark):
     spec = SPECS["customers"]
     rows = [("C1", "Acme", "spot", 30, "General", "ACTIVE", dt.date(1900, 1, 1), 5)]

@@ -124,7 +124,21 @@ def test_large_tables_are_laid_out_by_month(spark, data_dir, tmp_path):
     months = [d for d in os.listdir(accepted) if d.startswith("part_month=")]
     assert len(months) >= 12
     files = [f for d in months for f in os.listdir(f"{accepted}/{d}") if f.endswith(".parquet")]
-    assert len(files) < 2 * len(months)  # the rows of a month are gathered before the write
+    assert len(files) < 2 * len(months)  # one task reads this small extract and writes a file for each month
+
+
+def test_rows_are_written_by_the_tasks_that_read_them(spark, data_dir, tmp_path):
+    import os
+    spec, root = SPECS["trips"], str(tmp_path / "lake")
+    january = read_extract(spark, data_dir, "trips").where("trunc(dispatch_date, 'month') = date'2024-01-01'")
+    for _ in range(2):
+        january.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    result = ingest.load_table(spark, spark.read.schema(spec.schema).parquet(str(tmp_path / "in")), spec, root, 10 ** 9)
+    assert result.rows_read == 2 * january.count() > 0
+    assert read_layer(spark, f"{root}/bronze/trips").count() == result.rows_loaded
+    (version,) = os.listdir(f"{root}/bronze/trips/versions")
+    month = f"{root}/bronze/trips/versions/{version}/row_status=accepted/part_month=2024-01-01"
+    assert len([f for f in os.listdir(month) if f.endswith(".parquet")]) == 2  # a shuffle would have left one
 
 
 def test_header_only_file_and_text_at_its_width(spark, tmp_path):
